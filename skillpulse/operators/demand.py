@@ -14,13 +14,14 @@ from skillpulse.schemas import FLAT_SOURCE, OTHER, PAGED_SOURCE
 DEMAND_KEY = ["snapshot_date", "technology", "tech_group"]
 
 
-def tag_rows(paged_raw: DataFrame, flat_raw: DataFrame) -> DataFrame:
+def tag_rows(paged_raw: DataFrame, flat_raw: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Cleaned tag rows of both feeds' current postings, repeats kept.
 
     Only the categories are parsed and carried through the shuffle that picks the current
-    row per posting and day.
+    row per posting and day; stored histories, already one row per key, skip that shuffle.
     """
-    stacked = union_feeds(stage_paged(paged_raw, ["categories"]), stage_flat(flat_raw, ["categories"]))
+    stacked = union_feeds(stage_paged(paged_raw, ["categories"], deduplicate),
+                          stage_flat(flat_raw, ["categories"], deduplicate))
     return drop_blank_tags(explode_tags(stacked))
 
 
@@ -39,13 +40,14 @@ def tech_demand(mentions: DataFrame) -> DataFrame:
     return mentions.groupBy(*DEMAND_KEY).agg(F.count_distinct("source_job_id").alias("job_count"))
 
 
-def demand_from_histories(paged_raw: DataFrame, flat_raw: DataFrame, dictionary: DataFrame) -> DataFrame:
+def demand_from_histories(paged_raw: DataFrame, flat_raw: DataFrame, dictionary: DataFrame,
+                          deduplicate: bool = True) -> DataFrame:
     """The demand table from raw histories and the dictionary.
 
     Duplicate tags are not removed first: they cannot change a distinct posting count, so
     the distinct step of the tag layer is folded into the count's partial aggregate.
     """
-    return tech_demand(all_mentions(tag_rows(paged_raw, flat_raw), dictionary))
+    return tech_demand(all_mentions(tag_rows(paged_raw, flat_raw, deduplicate), dictionary))
 
 
 def demand_by_source(paged_raw: DataFrame, flat_raw: DataFrame, dictionary: DataFrame) -> DataFrame:

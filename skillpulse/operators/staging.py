@@ -43,7 +43,7 @@ def _typed(name: str, parsed: Column) -> Column:
 
 
 def _stage(raw: DataFrame, fields: dict[str, str], arrays: dict[str, str],
-           columns: list[str]) -> DataFrame:
+           columns: list[str], deduplicate: bool) -> DataFrame:
     wanted_text = [k for k, v in fields.items() if v in columns]
     wanted_arrays = [k for k, v in arrays.items() if v in columns]
     parsed = payload_struct(F.col("payload"), wanted_text, wanted_arrays).alias("_p")
@@ -54,29 +54,32 @@ def _stage(raw: DataFrame, fields: dict[str, str], arrays: dict[str, str],
     for key, name in arrays.items():
         if name in columns:
             staged_cols.append(text_array_or_empty(F.col(f"_p.{key}")).alias(name))
+    if not deduplicate:
+        return raw.select(*ROW_COLUMNS, parsed).select(*ROW_COLUMNS, *staged_cols)
     narrow = raw.select(*HISTORY_KEY, "raw_id", "loaded_at", parsed).select(
         *HISTORY_KEY, "raw_id", "loaded_at", *staged_cols)
     current = latest_rows(narrow, HISTORY_KEY, RAW_ORDER)
-    return current.select(*ROW_COLUMNS, *[c for c in columns])
+    return current.select(*ROW_COLUMNS, *columns)
 
 
-def stage_paged(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def stage_paged(raw: DataFrame, columns: list[str] | None = None, deduplicate: bool = True) -> DataFrame:
     """Staged paged-feed postings, one per current (source_job_id, snapshot_date) row.
 
     Text columns are the payload's text, NULL when absent or JSON null; salaries are exact
     decimals; array columns hold the elements as text, or [] when the value is not an array.
-    ``columns`` limits the staged columns computed (default: all staged columns).
+    ``columns`` limits the staged columns computed (default: all staged columns). A stored
+    history that already holds one row per key is staged with ``deduplicate=False``.
     """
     cols = list(columns) if columns is not None else STAGE_PAGED_COLUMNS
     fields = {k: k for k in PAGED_TEXT}
     arrays = {k: k for k in PAGED_ARRAYS}
-    return _stage(raw, fields, arrays, cols)
+    return _stage(raw, fields, arrays, cols, deduplicate)
 
 
-def stage_flat(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def stage_flat(raw: DataFrame, columns: list[str] | None = None, deduplicate: bool = True) -> DataFrame:
     """Staged flat-feed postings under the common staging names, one per current row."""
     cols = list(columns) if columns is not None else STAGE_FLAT_COLUMNS
-    return _stage(raw, FLAT_RENAMES, FLAT_ARRAYS, cols)
+    return _stage(raw, FLAT_RENAMES, FLAT_ARRAYS, cols, deduplicate)
 
 
 def union_feeds(staged_paged: DataFrame, staged_flat: DataFrame) -> DataFrame:
