@@ -21,8 +21,8 @@ def _by_day(df: DataFrame) -> DataFrame:
     # Range partitioning on (day, next column) gives each task a contiguous slice of days,
     # so a day is written as a few large files, and a very large day (an archive import)
     # is split over several tasks instead of landing in one.
-    return df.repartitionByRange("snapshot_date", df.columns[1] if df.columns[0] == "snapshot_date"
-                                 else df.columns[0])
+    spread = next((c for c in ("source_job_id", "technology") if c in df.columns), None)
+    return df.repartitionByRange("snapshot_date", *([spread] if spread else []))
 
 
 def write_table(df: DataFrame, path: str) -> None:
