@@ -21,13 +21,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skillpulse.operators import loading as ld
 from skillpulse.operators.demand import demand_from_histories
 from skillpulse.operators.history import current_snapshots
 from skillpulse.operators.quality import flat_rejects, paged_rejects
 from skillpulse.operators.validate import fetch_verdicts
-from skillpulse.schemas import HISTORY_COLUMNS
+from skillpulse.schemas import DEMAND, HISTORY, HISTORY_COLUMNS
 from skillpulse.sources import history_store as hs
 from skillpulse.sources.feeds import flat_elements
 
@@ -82,7 +83,7 @@ def load_stamp(run_id: str | None = None) -> tuple[str, Column]:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """A stored history with the history columns in their usual order."""
-    return hs.read_stored(spark, path).select(*HISTORY_COLUMNS)
+    return hs.read_stored(spark, path, HISTORY).select(*HISTORY_COLUMNS)
 
 
 def init_history(spark: SparkSession, existing_raw: DataFrame, path: str) -> None:
@@ -100,7 +101,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, loads: DataFrame, history
                 stats_path: str) -> LoadResult:
     """Count, then merge a staged batch into the stored history, rewriting touched days only."""
     days = batch.select("snapshot_date").distinct()
-    existing = hs.read_stored(spark, history_path).select(*HISTORY_COLUMNS).join(
+    existing = read_history(spark, history_path).join(
         days, "snapshot_date", "left_semi")
     stats = ld.load_stats(existing, batch, loads)
     hs.append_table(stats, stats_path)
@@ -154,7 +155,8 @@ def build_demand(spark: SparkSession, paged_raw: DataFrame, flat_raw: DataFrame,
 
 
 def read_demand(spark: SparkSession, path: str) -> DataFrame:
-    return hs.read_stored(spark, path).select("snapshot_date", "technology", "tech_group", "job_count")
+    stored = T.StructType([f for f in DEMAND.fields if f.name != "snapshot_date"] + [DEMAND["snapshot_date"]])
+    return hs.read_stored(spark, path, stored).select("snapshot_date", "technology", "tech_group", "job_count")
 
 
 def refresh_days(spark: SparkSession, store: Store, dictionary: DataFrame, days: DataFrame) -> DataFrame:

@@ -67,5 +67,13 @@ DEMAND = T.StructType([
     T.StructField("job_count", T.LongType()),
 ])
 
-# Stored history keeps, beside the raw columns, the order in which loads wrote a key.
+# Stored history: the current row per (source_job_id, snapshot_date) of one feed.
 HISTORY_COLUMNS = ["source", "source_job_id", "snapshot_date", "payload", "run_id", "loaded_at"]
+HISTORY = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("source_job_id", T.StringType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("snapshot_date", T.DateType()),
+])
