@@ -92,7 +92,8 @@ def init_history(spark: SparkSession, existing_raw: DataFrame, path: str) -> Non
         hs.write_table(current_snapshots(existing_raw).select(*HISTORY_COLUMNS), path)
 
 
-def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -118,8 +119,8 @@ def ingest_paged(spark: SparkSession, pages: DataFrame, existing_raw: DataFrame,
     """
     init_history(spark, existing_raw, store.paged_history)
     run, at = load_stamp(run_id)
-    verdicts = _staged(spark, fetch_verdicts(pages), store.batch("paged-verdicts"))
-    batch = _staged(spark, ld.paged_batch_from(pages, verdicts, run, at), store.batch("paged"))
+    verdicts = stage_table(spark, fetch_verdicts(pages), store.batch("paged-verdicts"))
+    batch = stage_table(spark, ld.paged_batch_from(pages, verdicts, run, at), store.batch("paged"))
     loads = verdicts.select(F.col("fetch_id").alias("load_id"), "snapshot_date", "passed",
                             F.lit(run).alias("run_id"))
     hs.append_table(paged_rejects(pages), store.quarantine)
@@ -131,7 +132,7 @@ def ingest_flat(spark: SparkSession, dumps: DataFrame, existing_raw: DataFrame,
     """Load landed flat-feed responses: skip and quarantine invalid records, upsert the rest."""
     init_history(spark, existing_raw, store.flat_history)
     run, at = load_stamp(run_id)
-    batch = _staged(spark, ld.flat_batch(dumps, run, at), store.batch("flat"))
+    batch = stage_table(spark, ld.flat_batch(dumps, run, at), store.batch("flat"))
     loads = dumps.select(F.col("dump_id").alias("load_id"), "snapshot_date", F.lit(run).alias("run_id"))
     hs.append_table(flat_rejects(dumps).unionByName(not_array_bodies(dumps)), store.quarantine)
     return apply_batch(spark, batch, loads, store.flat_history, store.flat_stats)

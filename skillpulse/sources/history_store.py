@@ -9,12 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table folder holds a committed write."""
+READY_MARKER = "_READY"
+
+
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a whole-table write to ``path`` has completed.
+
+    The marker is this library's own: a dynamic partition overwrite does not keep the
+    committer's ``_SUCCESS`` file, and a crashed first write must not count as a table.
+    """
+    fs, marker = _fs_path(spark, f"{path}/{READY_MARKER}")
+    return bool(fs.exists(marker))
+
+
+def mark_ready(spark: SparkSession, path: str) -> None:
+    """Record that the whole-table write to ``path`` completed."""
+    fs, marker = _fs_path(spark, f"{path}/{READY_MARKER}")
+    fs.create(marker, True).close()
 
 
 def _by_day(df: DataFrame) -> DataFrame:
@@ -26,8 +43,9 @@ def _by_day(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write the whole table, replacing any earlier one."""
+    """Write the whole table, replacing any earlier one, and mark it ready."""
     _by_day(df).write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    mark_ready(df.sparkSession, path)
 
 
 def overwrite_days(df: DataFrame, path: str) -> None:
