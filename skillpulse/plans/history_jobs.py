@@ -2,8 +2,10 @@
 
 Stored tables live under one root folder in the shared work area:
 
-- ``paged_history``, ``flat_history``: current rows per (source_job_id, snapshot_date),
-  partitioned by snapshot_date;
+- ``paged_history``, ``flat_history``: the days that loads have changed, each day holding
+  all current rows per (source_job_id, snapshot_date) of that day, partitioned by
+  snapshot_date. Every other day is read from the base history the loads started from, so
+  a load writes only the days it touches and never copies the rest;
 - ``demand``: the demand table, partitioned by snapshot_date;
 - ``paged_load_stats``, ``flat_load_stats``: inserted, updated and total rows per load;
 - ``quarantine``: unreadable bodies and invalid records with their raw text;
@@ -82,14 +84,18 @@ def load_stamp(run_id: str | None = None) -> tuple[str, Column]:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """A stored history with the history columns in their usual order."""
+    """The stored days of a history, with the history columns in their usual order."""
     return hs.read_stored(spark, path, HISTORY).select(*HISTORY_COLUMNS)
 
 
-def init_history(spark: SparkSession, existing_raw: DataFrame, path: str) -> None:
-    """Create the stored history from the current rows of a raw history, once."""
+def history_view(spark: SparkSession, base_raw: DataFrame, path: str) -> DataFrame:
+    """Current history: stored days from ``path``, every other day from the base raw history."""
+    base = current_snapshots(base_raw).select(*HISTORY_COLUMNS)
     if not hs.table_exists(spark, path):
-        hs.write_table(current_snapshots(existing_raw).select(*HISTORY_COLUMNS), path)
+        return base
+    stored = read_history(spark, path)
+    stored_days = stored.select("snapshot_date").distinct()
+    return base.join(stored_days, "snapshot_date", "left_anti").unionByName(stored)
 
 
 def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -98,12 +104,11 @@ def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, loads: DataFrame, history_path: str,
-                stats_path: str) -> LoadResult:
-    """Count, then merge a staged batch into the stored history, rewriting touched days only."""
+def apply_batch(spark: SparkSession, batch: DataFrame, loads: DataFrame, base_raw: DataFrame,
+                history_path: str, stats_path: str) -> LoadResult:
+    """Count, then merge a staged batch into the history, rewriting the touched days only."""
     days = batch.select("snapshot_date").distinct()
-    existing = read_history(spark, history_path).join(
-        days, "snapshot_date", "left_semi")
+    existing = history_view(spark, base_raw, history_path).join(days, "snapshot_date", "left_semi")
     stats = ld.load_stats(existing, batch, loads)
     hs.append_table(stats, stats_path)
     hs.overwrite_days(ld.upsert(existing, batch), history_path)
@@ -117,25 +122,23 @@ def ingest_paged(spark: SparkSession, pages: DataFrame, existing_raw: DataFrame,
     A fetch with an unreadable taken page or one invalid taken record loads nothing; its
     load-stat row reports passed = false and its rejects go to the quarantine.
     """
-    init_history(spark, existing_raw, store.paged_history)
     run, at = load_stamp(run_id)
     verdicts = stage_table(spark, fetch_verdicts(pages), store.batch("paged-verdicts"))
     batch = stage_table(spark, ld.paged_batch_from(pages, verdicts, run, at), store.batch("paged"))
     loads = verdicts.select(F.col("fetch_id").alias("load_id"), "snapshot_date", "passed",
                             F.lit(run).alias("run_id"))
     hs.append_table(paged_rejects(pages), store.quarantine)
-    return apply_batch(spark, batch, loads, store.paged_history, store.paged_stats)
+    return apply_batch(spark, batch, loads, existing_raw, store.paged_history, store.paged_stats)
 
 
 def ingest_flat(spark: SparkSession, dumps: DataFrame, existing_raw: DataFrame, store: Store,
                 run_id: str | None = None) -> LoadResult:
     """Load landed flat-feed responses: skip and quarantine invalid records, upsert the rest."""
-    init_history(spark, existing_raw, store.flat_history)
     run, at = load_stamp(run_id)
     batch = stage_table(spark, ld.flat_batch(dumps, run, at), store.batch("flat"))
     loads = dumps.select(F.col("dump_id").alias("load_id"), "snapshot_date", F.lit(run).alias("run_id"))
     hs.append_table(flat_rejects(dumps).unionByName(not_array_bodies(dumps)), store.quarantine)
-    return apply_batch(spark, batch, loads, store.flat_history, store.flat_stats)
+    return apply_batch(spark, batch, loads, existing_raw, store.flat_history, store.flat_stats)
 
 
 def not_array_bodies(dumps: DataFrame) -> DataFrame:
@@ -160,18 +163,20 @@ def read_demand(spark: SparkSession, path: str) -> DataFrame:
     return hs.read_stored(spark, path, stored).select("snapshot_date", "technology", "tech_group", "job_count")
 
 
-def refresh_days(spark: SparkSession, store: Store, dictionary: DataFrame, days: DataFrame) -> DataFrame:
-    """Recompute demand for ``days`` from the stored histories and overwrite only those days."""
-    paged = read_history(spark, store.paged_history).join(days, "snapshot_date", "left_semi")
-    flat = read_history(spark, store.flat_history).join(days, "snapshot_date", "left_semi")
+def refresh_days(spark: SparkSession, store: Store, base_paged: DataFrame, base_flat: DataFrame,
+                 dictionary: DataFrame, days: DataFrame) -> DataFrame:
+    """Recompute demand for ``days`` from the current histories and overwrite only those days."""
+    paged = history_view(spark, base_paged, store.paged_history).join(days, "snapshot_date", "left_semi")
+    flat = history_view(spark, base_flat, store.flat_history).join(days, "snapshot_date", "left_semi")
     hs.overwrite_days(demand_from_histories(paged, flat, dictionary, deduplicate=False), store.demand)
     return read_demand(spark, store.demand)
 
 
-def rebuild_from_store(spark: SparkSession, store: Store, dictionary: DataFrame) -> DataFrame:
-    """Rebuild the demand table whole from the stored histories."""
-    return build_demand(spark, read_history(spark, store.paged_history),
-                        read_history(spark, store.flat_history), dictionary, store.demand,
+def rebuild_from_store(spark: SparkSession, store: Store, base_paged: DataFrame, base_flat: DataFrame,
+                       dictionary: DataFrame) -> DataFrame:
+    """Rebuild the demand table whole from the current histories."""
+    return build_demand(spark, history_view(spark, base_paged, store.paged_history),
+                        history_view(spark, base_flat, store.flat_history), dictionary, store.demand,
                         deduplicate=False)
 
 

@@ -116,7 +116,8 @@ def upsert_snapshots(spark: SparkSession, folder: str, day=None) -> DataFrame:
     store = hj.Store(new_run_dir(spark, "upsert"))
     day_dumps = dumps.where(F.col("snapshot_date") == F.lit(day).cast("date"))
     hj.ingest_flat(spark, day_dumps, t.flat_snapshots, store)
-    return hj.read_history(spark, store.flat_history).where(F.col("snapshot_date") == F.lit(day).cast("date"))
+    history = hj.history_view(spark, t.flat_snapshots, store.flat_history)
+    return history.where(F.col("snapshot_date") == F.lit(day).cast("date"))
 
 
 def ingest_paged_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +125,7 @@ def ingest_paged_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     store = hj.Store(new_run_dir(spark, "ingest-paged"))
     hj.ingest_paged(spark, t.board_pages, t.paged_snapshots, store)
-    return hj.read_history(spark, store.paged_history)
+    return hj.history_view(spark, t.paged_snapshots, store.paged_history)
 
 
 def ingest_flat_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +133,7 @@ def ingest_flat_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     store = hj.Store(new_run_dir(spark, "ingest-flat"))
     hj.ingest_flat(spark, t.board_dumps, t.flat_snapshots, store)
-    return hj.read_history(spark, store.flat_history)
+    return hj.history_view(spark, t.flat_snapshots, store.flat_history)
 
 
 def build_tech_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +156,7 @@ def daily_refresh(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
     store = hj.Store(new_run_dir(spark, "daily-refresh"))
     hj.ingest_paged(spark, pages.where(F.col("snapshot_date") == day), t.paged_snapshots, store)
     hj.ingest_flat(spark, dumps.where(F.col("snapshot_date") == day), t.flat_snapshots, store)
-    demand = hj.rebuild_from_store(spark, store, t.tech_keywords)
+    demand = hj.rebuild_from_store(spark, store, t.paged_snapshots, t.flat_snapshots, t.tech_keywords)
     return demand.where(F.col("snapshot_date") == day).select("technology", "tech_group", "job_count")
 
 
@@ -163,13 +164,11 @@ def incremental_demand_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store demand from the existing histories, load all landed responses, refresh touched days."""
     t = Tables(spark, folder)
     store = hj.Store(new_run_dir(spark, "incremental"))
-    hj.init_history(spark, t.paged_snapshots, store.paged_history)
-    hj.init_history(spark, t.flat_snapshots, store.flat_history)
-    hj.rebuild_from_store(spark, store, t.tech_keywords)
+    hj.rebuild_from_store(spark, store, t.paged_snapshots, t.flat_snapshots, t.tech_keywords)
     paged = hj.ingest_paged(spark, t.board_pages, t.paged_snapshots, store)
     flat = hj.ingest_flat(spark, t.board_dumps, t.flat_snapshots, store)
     touched = paged.touched_days.unionByName(flat.touched_days).distinct()
-    return hj.refresh_days(spark, store, t.tech_keywords, touched)
+    return hj.refresh_days(spark, store, t.paged_snapshots, t.flat_snapshots, t.tech_keywords, touched)
 
 
 def run_model_tests(spark: SparkSession, folder: str) -> DataFrame:

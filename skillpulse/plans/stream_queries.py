@@ -38,7 +38,13 @@ def stream_ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest both feeds' landed responses as a stream; both histories afterwards."""
     store = fs.StreamStore(new_run_dir(spark, "stream-ingest"))
     ingest_with_stream(spark, folder, folder, store)
-    return fs.stream_histories(spark, store)
+    return histories_after(spark, folder, store)
+
+
+def histories_after(spark: SparkSession, history_folder: str, store: fs.StreamStore) -> DataFrame:
+    """Both current histories of a stream's store over the histories in ``history_folder``."""
+    t = Tables(spark, history_folder)
+    return fs.stream_histories(spark, store, t.paged_snapshots, t.flat_snapshots)
 
 
 def stream_tech_demand(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a whole-table write to ``path`` has completed.
+    """True when a write to ``path`` has completed.
 
     The marker is this library's own: a dynamic partition overwrite does not keep the
     committer's ``_SUCCESS`` file, and a crashed first write must not count as a table.
@@ -29,7 +29,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def mark_ready(spark: SparkSession, path: str) -> None:
-    """Record that the whole-table write to ``path`` completed."""
+    """Record that a write to ``path`` completed."""
     fs, marker = _fs_path(spark, f"{path}/{READY_MARKER}")
     fs.create(marker, True).close()
 
@@ -52,6 +52,7 @@ def overwrite_days(df: DataFrame, path: str) -> None:
     """Replace exactly the day partitions present in ``df``; other days stay."""
     (_by_day(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
+    mark_ready(df.sparkSession, path)
 
 
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -122,7 +122,7 @@ class IngestBatch:
             .unionByName(hj.not_array_bodies(as_dumps(batch)))
         rejects.write.mode("overwrite").parquet(f"{store.quarantine}/batch_id={batch_id}")
         if self.dictionary is not None:
-            hj.refresh_days(spark, store, self.dictionary, days)
+            hj.refresh_days(spark, store, self.base_paged, self.base_flat, self.dictionary, days)
 
     @staticmethod
     def _rebuild(spark: SparkSession, loaded: DataFrame, loads: DataFrame, base_raw: DataFrame,
@@ -140,10 +140,8 @@ def run_ingest_stream(spark: SparkSession, pages: DataFrame, dumps: DataFrame, b
     ``stop_after_batches`` stops the query once that many batches have completed in this
     run, as an operator stopping the job would.
     """
-    hj.init_history(spark, base_paged, store.paged_history)
-    hj.init_history(spark, base_flat, store.flat_history)
     if dictionary is not None and not hj.hs.table_exists(spark, store.demand):
-        hj.rebuild_from_store(spark, store, dictionary)
+        hj.rebuild_from_store(spark, store, base_paged, base_flat, dictionary)
     handler = IngestBatch(store, base_paged, base_flat, dictionary)
     done = []
 
@@ -166,11 +164,12 @@ class StopStream(Exception):
     """Raised inside a batch to stop the stream before that batch runs."""
 
 
-def stream_histories(spark: SparkSession, store: StreamStore) -> DataFrame:
-    """Both stored histories after the stream, on (source, source_job_id, snapshot_date, payload)."""
+def stream_histories(spark: SparkSession, store: StreamStore, base_paged: DataFrame,
+                     base_flat: DataFrame) -> DataFrame:
+    """Both current histories after the stream, on (source, source_job_id, snapshot_date, payload)."""
     cols = ["source", "source_job_id", "snapshot_date", "payload"]
-    return (hj.read_history(spark, store.paged_history).select(*cols)
-            .unionByName(hj.read_history(spark, store.flat_history).select(*cols)))
+    return (hj.history_view(spark, base_paged, store.paged_history).select(*cols)
+            .unionByName(hj.history_view(spark, base_flat, store.flat_history).select(*cols)))
 
 
 def stream_quarantine(spark: SparkSession, store: StreamStore) -> DataFrame:

@@ -53,7 +53,7 @@ def _run(spark):
     store = hj.Store(tempfile.mkdtemp(prefix="e2e-"))
     paged = hj.ingest_paged(spark, pages, empty, store)
     flat = hj.ingest_flat(spark, dumps, empty, store)
-    demand = hj.rebuild_from_store(spark, store, dictionary)
+    demand = hj.rebuild_from_store(spark, store, empty, empty, dictionary)
     return store, paged, flat, demand
 
 
@@ -90,7 +90,6 @@ def test_upsert_cases(spark):
     """Empty batch, first load, same again, one key again, a new key twice, the next day."""
     empty = spark.createDataFrame([], RAW_SNAPSHOTS)
     store = hj.Store(tempfile.mkdtemp(prefix="upsert-"))
-    hj.init_history(spark, empty, store.flat_history)
 
     def record(i):
         return {"id": i, "slug": f"s-{i}", "position": "P", "company": "C", "date": "2024-01-01T00:00:00Z",
@@ -102,7 +101,7 @@ def test_upsert_cases(spark):
         dumps = spark.createDataFrame([(dump_id, day, landed, body)], BOARD_DUMPS)
         stats = hj.ingest_flat(spark, dumps, empty, store).stats
         got = stats.where(F.col("load_id") == dump_id).select("inserted", "updated").first()
-        return tuple(got), hj.read_history(spark, store.flat_history).count()
+        return tuple(got), hj.history_view(spark, empty, store.flat_history).count()
 
     nxt = DAY + dt.timedelta(days=1)
     assert load(1, DAY, []) == ((0, 0), 0)

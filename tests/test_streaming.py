@@ -51,10 +51,10 @@ def test_stream_ingest_equals_batch_ingest_in_any_batches(spark):
     store = fs.StreamStore(tempfile.mkdtemp(prefix="stream-"))
     sq.ingest_with_stream(spark, landing, folder, store, max_files=1, stop_after_batches=1)
     sq.ingest_with_stream(spark, landing, folder, store, max_files=1)
-    assert _keyed(fs.stream_histories(spark, store).collect()) == batch
+    assert _keyed(sq.histories_after(spark, folder, store).collect()) == batch
     again = fs.StreamStore(store.root)
     sq.ingest_with_stream(spark, landing, folder, again, max_files=1)
-    assert _keyed(fs.stream_histories(spark, again).collect()) == batch
+    assert _keyed(sq.histories_after(spark, folder, again).collect()) == batch
 
 
 def test_stream_demand_equals_rebuild(spark):
@@ -65,7 +65,8 @@ def test_stream_demand_equals_rebuild(spark):
     from skillpulse.plans import history_jobs as hj
     hj.ingest_paged(spark, t.board_pages, t.paged_snapshots, store)
     hj.ingest_flat(spark, t.board_dumps, t.flat_snapshots, store)
-    rebuilt = {tuple(r) for r in hj.rebuild_from_store(spark, store, t.tech_keywords).collect()}
+    rebuilt = {tuple(r) for r in hj.rebuild_from_store(spark, store, t.paged_snapshots, t.flat_snapshots,
+                                                       t.tech_keywords).collect()}
     assert streamed == rebuilt
 
 
