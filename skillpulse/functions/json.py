@@ -8,7 +8,7 @@ parser skips the long description fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,3 +98,75 @@ def to_payload(record: Column) -> Column:
     """Serialize a struct as a JSON object, keeping null fields as JSON null."""
     return F.to_json(record, {"ignoreNullFields": "false",
                               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"})
+
+
+_NUMERIC_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)>$"
+
+
+def with_field_kinds(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Add, per named field variant, its value ``_v_<name>``, schema ``_s_<name>`` and kind ``_k_<name>``.
+
+    Each is computed once in its own projection: a schema or kind is then read as a column by
+    every check that needs it instead of being recomputed inside each branch of a test.
+    """
+    values = df.select("*", *[c.alias(f"_v_{n}") for n, c in fields.items()])
+    schemas = values.select(
+        "*", *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_s_{n}") for n in fields],
+        *[F.is_variant_null(F.col(f"_v_{n}")).alias(f"_z_{n}") for n in fields])
+    return schemas.select("*", *[_kind_from(n).alias(f"_k_{n}") for n in fields])
+
+
+def _kind_from(name: str) -> Column:
+    v, s, z = F.col(f"_v_{name}"), F.col(f"_s_{name}"), F.col(f"_z_{name}")
+    return (F.when(v.isNull(), F.lit(None).cast("string"))
+            .when(z, F.lit("null"))
+            .when(s.startswith("OBJECT"), F.lit("object"))
+            .when(s.startswith("ARRAY"), F.lit("array"))
+            .when(s == "STRING", F.lit("string"))
+            .when(s == "BOOLEAN", F.lit("boolean"))
+            .when(s.rlike(_NUMERIC_VARIANT), F.lit("number"))
+            .otherwise(F.lit("other")))
+
+
+def kind(name: str) -> Column:
+    """Kind of a field added by ``with_field_kinds``."""
+    return F.col(f"_k_{name}")
+
+
+def value(name: str) -> Column:
+    """Variant of a field added by ``with_field_kinds``."""
+    return F.col(f"_v_{name}")
+
+
+def _no_null_elements(name: str) -> Column:
+    return F.forall(variant_elements(value(name)), lambda e: ~F.is_variant_null(e))
+
+
+def text_list_ok(name: str) -> Column:
+    """The field is an array whose elements are all strings (an empty array included)."""
+    s = F.col(f"_s_{name}")
+    return F.coalesce((s == "ARRAY<STRING>") | (s == "ARRAY<VOID>"), F.lit(False)) & \
+        F.coalesce(_no_null_elements(name), F.lit(False))
+
+
+def number_list_ok(name: str) -> Column:
+    """The field is an array whose elements are all numbers (an empty array included)."""
+    s = F.col(f"_s_{name}")
+    return F.coalesce(s.rlike(_NUMERIC_ARRAY) | (s == "ARRAY<VOID>"), F.lit(False)) & \
+        F.coalesce(_no_null_elements(name), F.lit(False))
+
+
+def text_of(name: str) -> Column:
+    """The string of a field that is a JSON string, else NULL."""
+    return F.when(kind(name) == "string", F.try_variant_get(value(name), "$", "string"))
+
+
+def number_of(name: str) -> Column:
+    """A double from a JSON number or numeric text, else NULL."""
+    return (F.when(kind(name) == "number", F.try_variant_get(value(name), "$", "double"))
+            .when(kind(name) == "string", F.try_variant_get(value(name), "$", "string").try_cast(T.DoubleType())))
+
+
+def kind_columns(df: DataFrame) -> list[str]:
+    """The helper columns ``with_field_kinds`` added, to drop afterwards."""
+    return [c for c in df.columns if c[:3] in ("_v_", "_s_", "_z_", "_k_")]

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillpulse.functions.json import to_payload
-from skillpulse.operators.normalize import flat_columns, paged_columns
-from skillpulse.operators.validate import fetch_verdicts, flat_record_valid, judged_paged_records
+from skillpulse.operators.normalize import (flat_model_columns, paged_model_columns, with_flat_fields,
+                                            with_paged_fields)
+from skillpulse.operators.validate import fetch_verdicts, flat_valid, judged_paged_records
 from skillpulse.schemas import FLAT_SOURCE, HISTORY_COLUMNS, PAGED_SOURCE
 from skillpulse.sources.feeds import flat_elements
 
@@ -40,9 +41,9 @@ def paged_batch_from(pages: DataFrame, verdicts: DataFrame, run_id: str | None =
     passed = verdicts.where("passed").select(
         "fetch_id", F.col("snapshot_date").alias("_fetch_day"), "first_landed_at",
         F.explode("taken_pages").alias("page_id"))
-    loaded = judged.join(passed, ["fetch_id", "page_id"])
+    loaded = with_paged_fields(judged.join(passed, ["fetch_id", "page_id"]))
     run, at = _stamp(run_id, loaded_at)
-    payload = to_payload(F.struct(*paged_columns(F.col("rec"))))
+    payload = to_payload(F.struct(*paged_model_columns()))
     return loaded.select(
         F.lit(PAGED_SOURCE).alias("source"),
         F.try_variant_get("rec", "$.guid", "string").alias("source_job_id"),
@@ -56,10 +57,10 @@ def paged_batch_from(pages: DataFrame, verdicts: DataFrame, run_id: str | None =
 
 def flat_raw_rows(dumps: DataFrame, run_id: str | None = None, loaded_at: Column | None = None) -> DataFrame:
     """Raw history rows of the valid flat-feed records, with dump_id and element_index kept."""
-    elements = flat_elements(dumps, records_only=True)
-    valid = elements.where(flat_record_valid(F.col("rec")))
+    elements = with_flat_fields(flat_elements(dumps, records_only=True))
+    valid = elements.where(flat_valid())
     run, at = _stamp(run_id, loaded_at)
-    payload = to_payload(F.struct(*flat_columns(F.col("rec"))))
+    payload = to_payload(F.struct(*flat_model_columns()))
     return valid.select(
         "dump_id", "element_index",
         F.lit(FLAT_SOURCE).alias("source"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillpulse.functions.json import field, parse_variant
-from skillpulse.operators.validate import flat_record_valid, judged_paged_records, record_id_text
+from skillpulse.operators.validate import judged_paged_records, record_id_text, with_flat_validity
 from skillpulse.schemas import FLAT_SOURCE, PAGED_SOURCE
 from skillpulse.sources.feeds import flat_elements
 
@@ -89,7 +89,7 @@ def paged_rejects(pages: DataFrame) -> DataFrame:
 
 def flat_rejects(dumps: DataFrame) -> DataFrame:
     """Unreadable flat-feed bodies and invalid records, with their raw text."""
-    records = flat_elements(dumps, records_only=True).where(~flat_record_valid(F.col("rec"))).select(
+    records = with_flat_validity(flat_elements(dumps, records_only=True)).where(~F.col("valid")).select(
         F.lit(FLAT_SOURCE).alias("source"), F.col("dump_id").alias("file_id"), "snapshot_date",
         "element_index", record_id_text(field(F.col("rec"), "id")).alias("record_id"),
         F.lit("record").alias("reason"), F.to_json("rec").alias("raw_text"))

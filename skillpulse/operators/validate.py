@@ -7,85 +7,80 @@ type, and dates must be epoch numbers (paged) or ISO-8601 text (flat).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillpulse.functions.dates import from_iso
-from skillpulse.functions.json import (field, first_present, is_number_list, is_text_list, json_kind,
-                                       variant_text)
-from skillpulse.operators.normalize import (PAGED_EXPIRY, PAGED_NUMBER_LISTS, PAGED_PUB_DATE,
-                                            PAGED_SALARIES, PAGED_TEXT_FIELDS, PAGED_TEXT_LISTS)
+from skillpulse.functions.json import (field, json_kind, kind, kind_columns, number_list_ok, text_list_ok,
+                                       text_of, value)
+from skillpulse.operators.normalize import (FLAT_DEFAULT_EMPTY, FLAT_TEXT, PAGED_NUMBER_LISTS,
+                                            PAGED_OPTIONAL_TEXT, PAGED_REQUIRED_TEXT, PAGED_SALARIES,
+                                            PAGED_TEXT_LISTS, with_flat_fields, with_paged_fields)
 from skillpulse.sources.feeds import assemble_fetches, paged_records, taken_pages
 
-PAGED_REQUIRED_TEXT = {"guid", "title", "company_name", "company_slug", "application_link"}
+
+def _all(checks: list[Column]) -> Column:
+    return F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(False))
 
 
-def _nullish(value: Column) -> Column:
+def _nullish(name: str) -> Column:
     """Absent or JSON null."""
-    return value.isNull() | (json_kind(value) == "null")
-
-
-def _salary_ok(value: Column) -> Column:
-    kind = json_kind(value)
-    numeric_text = (kind == "string") & F.try_variant_get(value, "$", "string").try_cast("double").isNotNull()
-    return _nullish(value) | (kind == "number") | numeric_text
-
-
-def paged_record_valid(rec: Column) -> Column:
-    """True when a paged-feed record satisfies the paged model."""
-    checks = []
-    for name, keys in PAGED_TEXT_FIELDS:
-        value = first_present(rec, *keys)
-        if name in PAGED_REQUIRED_TEXT:
-            checks.append(json_kind(value) == "string")
-        else:
-            checks.append(_nullish(value) | (json_kind(value) == "string"))
-    for _, keys in PAGED_SALARIES:
-        checks.append(_salary_ok(first_present(rec, *keys)))
-    for _, keys in PAGED_TEXT_LISTS:
-        value = first_present(rec, *keys)
-        checks.append(value.isNull() | is_text_list(value))
-    for _, keys in PAGED_NUMBER_LISTS:
-        value = first_present(rec, *keys)
-        checks.append(value.isNull() | is_number_list(value))
-    checks.append(json_kind(first_present(rec, *PAGED_PUB_DATE)) == "number")
-    expiry = first_present(rec, *PAGED_EXPIRY)
-    checks.append(_nullish(expiry) | (json_kind(expiry) == "number"))
-    valid = checks[0]
-    for c in checks[1:]:
-        valid = valid & c
-    return F.coalesce(valid, F.lit(False))
-
-
-def flat_record_valid(rec: Column) -> Column:
-    """True when a flat-feed record satisfies the flat model."""
-    checks = [json_kind(field(rec, "id")) == "string"]
-    for name in ("slug", "position", "company", "apply_url", "url"):
-        checks.append(json_kind(field(rec, name)) == "string")
-    checks.append(from_iso(variant_text(field(rec, "date"))).isNotNull())
-    tags = field(rec, "tags")
-    checks.append(tags.isNull() | is_text_list(tags))
-    for name in ("location", "description"):
-        value = field(rec, name)
-        checks.append(value.isNull() | (json_kind(value) == "string"))
-    for name in ("salary_min", "salary_max"):
-        checks.append(_salary_ok(field(rec, name)))
-    valid = checks[0]
-    for c in checks[1:]:
-        valid = valid & c
-    return F.coalesce(valid, F.lit(False))
-
-
-def record_id_text(value: Column) -> Column:
+    return value(name).isNull() | (kind(name) == "null")
+
+
+def _salary_ok(name: str) -> Column:
+    numeric_text = (kind(name) == "string") & \
+        F.try_variant_get(value(name), "$", "string").try_cast("double").isNotNull()
+    return _nullish(name) | (kind(name) == "number") | numeric_text
+
+
+def paged_valid() -> Column:
+    """True when a record satisfies the paged model; over ``with_paged_fields`` output."""
+    checks = [kind(n) == "string" for n in PAGED_REQUIRED_TEXT]
+    checks += [_nullish(n) | (kind(n) == "string") for n in PAGED_OPTIONAL_TEXT]
+    checks += [_salary_ok(n) for n in PAGED_SALARIES]
+    checks += [value(n).isNull() | text_list_ok(n) for n in PAGED_TEXT_LISTS]
+    checks += [value(n).isNull() | number_list_ok(n) for n in PAGED_NUMBER_LISTS]
+    checks.append(kind("pub_date") == "number")
+    checks.append(_nullish("expiry_date") | (kind("expiry_date") == "number"))
+    return _all(checks)
+
+
+def flat_valid() -> Column:
+    """True when a record satisfies the flat model; over ``with_flat_fields`` output."""
+    checks = [kind("guid") == "string"]
+    checks += [kind(n) == "string" for n in FLAT_TEXT]
+    checks.append(from_iso(text_of("date")).isNotNull())
+    checks.append(value("tags").isNull() | text_list_ok("tags"))
+    checks += [value(n).isNull() | (kind(n) == "string") for n in FLAT_DEFAULT_EMPTY]
+    checks += [_salary_ok(n) for n in ("salary_min", "salary_max")]
+    return _all(checks)
+
+
+def with_paged_validity(records: DataFrame) -> DataFrame:
+    """Paged records (column ``rec``) with a ``valid`` column."""
+    judged = with_paged_fields(records)
+    return judged.withColumn("valid", paged_valid()).drop(*kind_columns(judged))
+
+
+def with_flat_validity(elements: DataFrame) -> DataFrame:
+    """Flat records (column ``rec``) with a ``valid`` column."""
+    judged = with_flat_fields(elements)
+    return judged.withColumn("valid", flat_valid()).drop(*kind_columns(judged))
+
+
+def record_id_text(id_value: Column) -> Column:
     """An id as text: a string as is, a number's digits, NULL when absent or null."""
-    kind = json_kind(value)
-    return F.when(kind == "string", F.try_variant_get(value, "$", "string")) \
-        .when(kind.isin("number", "boolean", "array", "object"), F.to_json(value))
+    k = json_kind(id_value)
+    return F.when(k == "string", F.try_variant_get(id_value, "$", "string")) \
+        .when(k.isin("number", "boolean", "array", "object"), F.to_json(id_value))
 
 
 def judged_paged_records(pages: DataFrame) -> DataFrame:
     """Every paged-feed record with its validity."""
-    return paged_records(pages).withColumn("valid", paged_record_valid(F.col("rec")))
+    return with_paged_validity(paged_records(pages))
 
 
 def fetch_verdicts(pages: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -97,15 +92,12 @@ def fetch_verdicts(pages: DataFrame, records: DataFrame | None = None) -> DataFr
     counts = in_taken.groupBy("fetch_id").agg(
         F.count("*").alias("records"), F.count_if(~F.col("valid")).alias("invalid_records"))
     out = assembled.join(counts, "fetch_id", "left")
+    n_records = F.coalesce("records", F.lit(0)).cast("bigint")
+    n_invalid = F.coalesce("invalid_records", F.lit(0)).cast("bigint")
     return out.select(
-        "*",
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("n_records"),
-        F.coalesce("invalid_records", F.lit(0)).cast("bigint").alias("n_invalid"),
-    ).select(
         "fetch_id", "snapshot_date", "first_landed_at", "expected", "received", "pages", "broken",
-        "complete", "taken_pages", F.col("n_records").alias("records"),
-        F.col("n_invalid").alias("invalid_records"),
-        ((F.col("n_invalid") == 0) & ~F.col("broken")).alias("passed"))
+        "complete", "taken_pages", n_records.alias("records"), n_invalid.alias("invalid_records"),
+        ((n_invalid == 0) & ~F.col("broken")).alias("passed"))
 
 
 def validate_strict(pages: DataFrame) -> DataFrame:
@@ -115,5 +107,6 @@ def validate_strict(pages: DataFrame) -> DataFrame:
 
 def validate_lenient(elements: DataFrame) -> DataFrame:
     """Per flat-feed record (column ``rec``): its id as text and whether it is valid."""
-    return elements.select("dump_id", "element_index", record_id_text(field(F.col("rec"), "id")).alias("record_id"),
-                           flat_record_valid(F.col("rec")).alias("valid"))
+    judged = with_flat_validity(elements)
+    return judged.select("dump_id", "element_index", record_id_text(field(F.col("rec"), "id")).alias("record_id"),
+                         "valid")
