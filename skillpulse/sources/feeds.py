@@ -37,9 +37,21 @@ def paged_records(pages: DataFrame) -> DataFrame:
         .withColumn("element_index", F.col("element_index").cast("int"))
 
 
+_PAGE_TEXTS = T.StructType([T.StructField("jobs", T.ArrayType(T.StringType()))])
+
+
 def read_paged_feed(pages: DataFrame) -> DataFrame:
-    """One row per posting record of every landed page, the record as JSON text."""
-    return paged_records(pages).select(*PAGE_COLUMNS, "element_index", F.to_json("rec").alias("record"))
+    """One row per posting record of every landed page, the record as its own JSON text.
+
+    The variant parse decides which bodies hold a jobs array; the text of each element is
+    taken from the body as sent (``from_json`` to an array of strings), so numbers keep
+    their spelling.
+    """
+    doc = parse_variant(F.col("body"))
+    has_jobs = F.try_variant_get(doc, "$.jobs", "array<variant>").isNotNull()
+    texts = F.from_json(F.col("body"), _PAGE_TEXTS)["jobs"]
+    rows = pages.where(has_jobs).select(*PAGE_COLUMNS, F.posexplode(texts).alias("element_index", "record"))
+    return rows.withColumn("element_index", F.col("element_index").cast("int"))
 
 
 def _page_fold(acc: Column, p: Column) -> Column:
@@ -121,37 +133,48 @@ def _has_id(element: Column) -> Column:
     return field(element, "id").isNotNull()
 
 
-def flat_elements(dumps: DataFrame, records_only: bool = False, limit: int | None = None) -> DataFrame:
+def flat_elements(dumps: DataFrame, records_only: bool = False, limit: int | None = None,
+                  with_text: bool = False) -> DataFrame:
     """One row per element of each response array, as variant ``rec`` with its position.
 
     With ``records_only`` elements without an ``id`` key are dropped; ``limit`` then keeps
-    the first records of each response. Both steps work inside the row's own array.
+    the first records of each response. With ``with_text`` each element also carries its
+    own JSON text as sent (``element``). All steps work inside the row's own array.
     """
     doc = parse_variant(F.col("body"))
     arr = variant_elements(doc)
-    indexed = F.transform(arr, lambda e, i: F.struct(i.cast("int").alias("element_index"), e.alias("rec")))
+    texts = F.from_json(F.col("body"), T.ArrayType(T.StringType())) if with_text else None
+
+    def entry(e, i):
+        fields = [i.cast("int").alias("element_index"), e.alias("rec")]
+        if with_text:
+            fields.append(F.element_at(texts, i + 1).alias("element"))
+        return F.struct(*fields)
+
+    indexed = F.transform(arr, entry)
     if records_only:
         indexed = F.filter(indexed, lambda x: _has_id(x["rec"]))
         if limit:
             indexed = F.slice(indexed, 1, int(limit))
     rows = dumps.select("dump_id", "snapshot_date", "landed_at", F.explode(indexed).alias("_e"))
-    return rows.select("dump_id", "snapshot_date", "landed_at",
-                       F.col("_e.element_index").alias("element_index"), F.col("_e.rec").alias("rec"))
+    return rows.select("dump_id", "snapshot_date", "landed_at", "_e.*")
+
+
+def _with_element_text(dumps: DataFrame, records_only: bool, limit: int | None) -> DataFrame:
+    return flat_elements(dumps, records_only, limit, with_text=True).select(
+        "dump_id", "snapshot_date", "element_index", "element")
 
 
 def read_flat_feed(dumps: DataFrame) -> DataFrame:
-    """One row per element of each response array, metadata included, as JSON text."""
-    return flat_elements(dumps).select("dump_id", "snapshot_date", "element_index",
-                                       F.to_json("rec").alias("element"))
+    """One row per element of each response array, metadata included, as its own JSON text."""
+    return _with_element_text(dumps, False, None)
 
 
 def drop_feed_metadata(dumps: DataFrame) -> DataFrame:
     """Only elements that are objects with a key named ``id``, whatever its value."""
-    return flat_elements(dumps, records_only=True).select(
-        "dump_id", "snapshot_date", "element_index", F.to_json("rec").alias("element"))
+    return _with_element_text(dumps, True, None)
 
 
 def limit_feed(dumps: DataFrame, limit: int | None = None) -> DataFrame:
     """The first ``limit`` posting records of each response; None or 0 keeps all."""
-    return flat_elements(dumps, records_only=True, limit=limit).select(
-        "dump_id", "snapshot_date", "element_index", F.to_json("rec").alias("element"))
+    return _with_element_text(dumps, True, limit)

@@ -229,3 +229,18 @@ def test_ingest_paged_feed(spark, scale):
             assert got[key]["title"] == rec["title"]
             assert R.same_instant(got[key]["pub_date"], dt.datetime.fromtimestamp(rec["pubDate"], dt.timezone.utc))
             assert got[key]["categories"] == rec.get("categories", [])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["read_paged_feed", "read_flat_feed", "drop_feed_metadata", "limit_feed"])
+def test_readers_match_reference_sql(spark, scale, name):
+    from skillpulse.plans import feed_jobs_sql
+    from tests.conftest import duck
+    folder = data_dir(scale)
+    df = getattr(fj, name)(spark, folder)
+    json_col = df.columns[-1]
+    got = sorted((*r[:-1], json.dumps(json.loads(r[-1]), sort_keys=True)) for r in df.collect())
+    cur = duck(folder).execute(getattr(feed_jobs_sql, f"{name.upper()}_SQL"))
+    assert [d[0] for d in cur.description] == df.columns and json_col in ("record", "element")
+    want = sorted((*r[:-1], json.dumps(json.loads(r[-1]), sort_keys=True)) for r in cur.fetchall())
+    assert got == want
