@@ -88,12 +88,23 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return hs.read_stored(spark, path, HISTORY).select(*HISTORY_COLUMNS)
 
 
-def history_view(spark: SparkSession, base_raw: DataFrame, path: str) -> DataFrame:
-    """Current history: stored days from ``path``, every other day from the base raw history."""
+def history_view(spark: SparkSession, base_raw: DataFrame, path: str, days: DataFrame | None = None) -> DataFrame:
+    """Current history: stored days from ``path``, every other day from the base raw history.
+
+    With ``days`` only those snapshot days are read. The day filter is applied to the raw
+    rows before the current row per key is chosen, so a load never shuffles the history of
+    days it does not touch; on a day-partitioned base it also prunes partitions.
+    """
+    if days is not None:
+        # Distinct snapshot days of one load: bounded by the calendar, safe to broadcast.
+        days = F.broadcast(days)
+        base_raw = base_raw.join(days, "snapshot_date", "left_semi")
     base = current_snapshots(base_raw).select(*HISTORY_COLUMNS)
     if not hs.table_exists(spark, path):
         return base
     stored = read_history(spark, path)
+    if days is not None:
+        stored = stored.join(days, "snapshot_date", "left_semi")
     stored_days = stored.select("snapshot_date").distinct()
     return base.join(stored_days, "snapshot_date", "left_anti").unionByName(stored)
 
@@ -108,7 +119,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, loads: DataFrame, base_ra
                 history_path: str, stats_path: str) -> LoadResult:
     """Count, then merge a staged batch into the history, rewriting the touched days only."""
     days = batch.select("snapshot_date").distinct()
-    existing = history_view(spark, base_raw, history_path).join(days, "snapshot_date", "left_semi")
+    existing = history_view(spark, base_raw, history_path, days)
     stats = ld.load_stats(existing, batch, loads)
     hs.append_table(stats, stats_path)
     hs.overwrite_days(ld.upsert(existing, batch), history_path)
@@ -166,8 +177,8 @@ def read_demand(spark: SparkSession, path: str) -> DataFrame:
 def refresh_days(spark: SparkSession, store: Store, base_paged: DataFrame, base_flat: DataFrame,
                  dictionary: DataFrame, days: DataFrame) -> DataFrame:
     """Recompute demand for ``days`` from the current histories and overwrite only those days."""
-    paged = history_view(spark, base_paged, store.paged_history).join(days, "snapshot_date", "left_semi")
-    flat = history_view(spark, base_flat, store.flat_history).join(days, "snapshot_date", "left_semi")
+    paged = history_view(spark, base_paged, store.paged_history, days)
+    flat = history_view(spark, base_flat, store.flat_history, days)
     hs.overwrite_days(demand_from_histories(paged, flat, dictionary, deduplicate=False), store.demand)
     return read_demand(spark, store.demand)
 

@@ -127,7 +127,9 @@ class IngestBatch:
     @staticmethod
     def _rebuild(spark: SparkSession, loaded: DataFrame, loads: DataFrame, base_raw: DataFrame,
                  days: DataFrame, history_path: str, stats_path: str) -> None:
-        base = current_snapshots(base_raw.join(days, "snapshot_date", "left_semi")).select(*HISTORY_COLUMNS)
+        # Distinct snapshot days of one micro-batch: bounded by the calendar, safe to broadcast.
+        base = current_snapshots(base_raw.join(F.broadcast(days), "snapshot_date", "left_semi")) \
+            .select(*HISTORY_COLUMNS)
         ld.load_stats(base, loaded, loads).write.mode("overwrite").parquet(stats_path)
         hj.hs.overwrite_days(ld.upsert(base, loaded), history_path)
 
