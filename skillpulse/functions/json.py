@@ -79,7 +79,7 @@ def numeric_value(value: Column) -> Column:
 def payload_struct(payload: Column | str, text_fields: list[str], array_fields: list[str]) -> Column:
     """Parse a stored payload once into text and text-array fields.
 
-    A text field holds the value's text (a number keeps its spelling), NULL when the key is
+    A text field holds the value's text (a number as parsed), NULL when the key is
     absent or JSON null. An array field holds the elements as text when the value is an array
     and NULL otherwise, so a string that merely looks like an array is never split.
     """
@@ -170,3 +170,19 @@ def number_of(name: str) -> Column:
 def kind_columns(df: DataFrame) -> list[str]:
     """The helper columns ``with_field_kinds`` added, to drop afterwards."""
     return [c for c in df.columns if c[:3] in ("_v_", "_s_", "_z_", "_k_")]
+
+
+def json_text(payload: Column | str, key: str) -> Column:
+    """A payload field as text (a number as parsed, e.g. 1.50 as 1.5); NULL when absent or JSON null."""
+    return payload_struct(payload, [key], [])[key]
+
+
+def json_string_array(payload: Column | str, key: str) -> Column:
+    """A payload array's elements as text; [] when the value is absent or not an array."""
+    return text_array_or_empty(payload_struct(payload, [], [key])[key])
+
+
+def list_or_empty(values: Column, element_type: T.DataType) -> Column:
+    """An absent list as []; elements cast to ``element_type`` (integer offsets widen to double)."""
+    array_type = T.ArrayType(element_type)
+    return F.coalesce(values.cast(array_type), F.array().cast(array_type))

@@ -28,3 +28,13 @@ def whole_percent(part: Column, total: Column) -> Column:
     """100 * part / total rounded half to even to a whole number; 0 when total is 0."""
     exact = F.try_divide(part.cast(T.DecimalType(38, 6)) * 100, total.cast(T.DecimalType(38, 6)))
     return F.coalesce(F.bround(exact, 0), F.lit(0)).cast("int")
+
+
+def to_numeric(text: Column) -> Column:
+    """Text to an exact decimal, as staging reads salaries."""
+    return to_decimal(text)
+
+
+def percent(part: Column, total: Column) -> Column:
+    """Whole percent of ``part`` in ``total``, halves to even, 0 for a zero total."""
+    return whole_percent(part, total)
