@@ -111,3 +111,29 @@ def company_tech_demand(mentions: DataFrame, staged: DataFrame) -> DataFrame:
     return linked.groupBy("company", "technology", "tech_group").agg(
         F.count_distinct("source_job_id").alias("job_count"),
         F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
+
+
+def salary_by_period(salaried: DataFrame) -> DataFrame:
+    """Salary summary per technology, salary period and currency, so unlike units never mix.
+
+    ``salaried`` holds technology, tech_group, source, source_job_id, salary_period,
+    currency, min_salary and max_salary; a missing period or currency stays NULL and forms
+    its own group.
+    """
+    return salaried.groupBy("technology", "tech_group", "salary_period", "currency").agg(
+        F.count("*").alias("salaried_postings"),
+        F.min("min_salary").alias("min_low"), F.max("max_salary").alias("max_high"),
+        F.avg("min_salary").alias("avg_min"), F.avg("max_salary").alias("avg_max"))
+
+
+def new_posting_demand(mentions: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per day and technology, postings mentioned on the first day they were ever listed.
+
+    ``listed`` holds (source_job_id, snapshot_date) of every current history row of both
+    feeds. The first day per posting is one aggregate keyed by posting; the equi-join on
+    (posting, first day) keeps only first-day mentions before the distinct count.
+    """
+    first = listed.groupBy("source_job_id").agg(F.min("snapshot_date").alias("snapshot_date"))
+    fresh = mentions.join(first, ["source_job_id", "snapshot_date"], "left_semi")
+    return fresh.groupBy("snapshot_date", "technology", "tech_group").agg(
+        F.count_distinct("source_job_id").alias("new_job_count"))

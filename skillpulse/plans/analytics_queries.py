@@ -170,3 +170,24 @@ def salary_significance(spark: SparkSession, folder: str) -> DataFrame:
 def cross_feed_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs listed on both boards under different ids, per day, company and title."""
     return tr.cross_feed_duplicates(_staged(Tables(spark, folder), ["company_name", "title"]))
+
+
+def salary_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary summary per technology, salary period and currency on the latest day."""
+    t = Tables(spark, folder)
+    paged = st.stage_paged(t.paged_snapshots, ["min_salary", "max_salary", "salary_period", "currency"])
+    flat = st.stage_flat(t.flat_snapshots, ["min_salary", "max_salary"]).select(
+        "*", F.lit(None).cast("string").alias("salary_period"), F.lit(None).cast("string").alias("currency"))
+    staged = po.with_feed(paged, flat, [*SALARY_COLUMNS, "salary_period", "currency"])
+    salaried = po.salaried_mentions(_mentions(t), staged.drop("salary_period", "currency"))
+    latest_day = _mentions(t).agg(F.max("snapshot_date")).scalar()
+    segments = staged.where(F.col("snapshot_date") == latest_day).select(
+        "source", "source_job_id", "salary_period", "currency")
+    return po.salary_by_period(salaried.join(segments, ["source", "source_job_id"]))
+
+
+def new_posting_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings mentioning each technology on the first day they were listed, per day."""
+    t = Tables(spark, folder)
+    listed = _staged(t, []).select("source_job_id", "snapshot_date")
+    return po.new_posting_demand(_mentions(t), listed)

@@ -112,3 +112,24 @@ HEAVY_HITTER_TAGS_SQL = "WITH " + DEMAND + """
 SELECT row_number() OVER (ORDER BY postings DESC, category)::INTEGER AS rank, category, postings FROM (
   SELECT category, count(DISTINCT source_job_id)::BIGINT AS postings FROM tags GROUP BY category)
 ORDER BY postings DESC, category LIMIT 20"""
+
+SALARY_BY_PERIOD_SQL = "WITH " + DEMAND + """,
+both_feeds AS (
+  SELECT 'summitboard' AS source, source_job_id, snapshot_date, min_salary, max_salary, salary_period, currency
+  FROM stg_paged
+  UNION ALL SELECT 'tidelist', source_job_id, snapshot_date, min_salary, max_salary, NULL, NULL FROM stg_flat),
+salaried AS (
+  SELECT DISTINCT m.technology, m.tech_group, m.source_job_id, b.source, b.salary_period, b.currency,
+         b.min_salary::DOUBLE AS min_salary, b.max_salary::DOUBLE AS max_salary
+  FROM mentions m JOIN both_feeds b ON b.source_job_id = m.source_job_id AND b.snapshot_date = m.snapshot_date
+  WHERE m.snapshot_date = (SELECT max(snapshot_date) FROM demand) AND b.min_salary IS NOT NULL)
+SELECT technology, tech_group, salary_period, currency, count(*)::BIGINT AS salaried_postings,
+       min(min_salary) AS min_low, max(max_salary) AS max_high, avg(min_salary) AS avg_min, avg(max_salary) AS avg_max
+FROM salaried GROUP BY ALL"""
+
+NEW_POSTING_DEMAND_SQL = "WITH " + DEMAND + """,
+listed AS (SELECT source_job_id, snapshot_date FROM stg_paged UNION ALL SELECT source_job_id, snapshot_date FROM stg_flat),
+firsts AS (SELECT source_job_id, min(snapshot_date) AS first_day FROM listed GROUP BY source_job_id)
+SELECT m.snapshot_date, m.technology, m.tech_group, count(DISTINCT m.source_job_id)::BIGINT AS new_job_count
+FROM mentions m JOIN firsts f ON f.source_job_id = m.source_job_id AND f.first_day = m.snapshot_date
+GROUP BY ALL"""

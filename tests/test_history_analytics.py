@@ -36,6 +36,8 @@ CASES = [
     (aq.tag_variants, aref.TAG_VARIANTS_SQL),
     (aq.tech_cooccurrence, aref.TECH_COOCCURRENCE_SQL),
     (aq.heavy_hitter_tags, aref.HEAVY_HITTER_TAGS_SQL),
+    (aq.salary_by_period, aref.SALARY_BY_PERIOD_SQL),
+    (aq.new_posting_demand, aref.NEW_POSTING_DEMAND_SQL),
 ]
 
 
