@@ -244,3 +244,43 @@ def test_readers_match_reference_sql(spark, scale, name):
     assert [d[0] for d in cur.description] == df.columns and json_col in ("record", "element")
     want = sorted((*r[:-1], json.dumps(json.loads(r[-1]), sort_keys=True)) for r in cur.fetchall())
     assert got == want
+
+
+def test_assemble_multi_page_fetches(spark):
+    """Made-up fetches: chained pages, a page landed twice, a gap, an off-chain page, a broken page."""
+    import datetime as _dt
+
+    from skillpulse.schemas import BOARD_PAGES
+    from skillpulse.sources import feeds as fd
+
+    def body(offset, n, total=None, broken=False):
+        text = json.dumps({"offset": offset, "totalCount": total, "jobs": [{"guid": f"g{offset + i}"} for i in range(n)]})
+        return text[:-5] if broken else text
+
+    day = _dt.date(2024, 1, 1)
+    t0 = _dt.datetime(2024, 1, 1, 6, tzinfo=_dt.timezone.utc)
+    specs = {
+        1: [(0, body(0, 100, 250)), (100, body(100, 100, 999)), (200, body(200, 50, 1))],
+        2: [(0, body(0, 100, 300)), (0, body(0, 100, 300)), (200, body(200, 100))],
+        3: [(0, body(0, 100, 300)), (50, body(50, 10)), (100, body(100, 100)), (200, body(200, 5, broken=True))],
+        4: [(0, body(0, 0, 10))],
+        5: [(100, body(100, 5, 105))],
+        6: [(0, body(0, 3, broken=True))],
+        7: [(0, body(0, 60, 60)), (60, body(60, 40))],
+    }
+    rows, page_id = [], 0
+    for fetch_id, pages in specs.items():
+        for k, (offset, text) in enumerate(pages):
+            page_id += 1
+            rows.append((page_id, fetch_id, day, offset, t0 + _dt.timedelta(seconds=k), text))
+    df = spark.createDataFrame(rows, BOARD_PAGES)
+    got = {r.fetch_id: (r.expected, r.received, r.pages, r.broken, r.complete) for r in fd.assemble_pages(df).collect()}
+    expected = {}
+    for fetch_id in specs:
+        pages = [dict(zip(["page_id", "fetch_id", "snapshot_date", "page_offset", "landed_at", "body"], r))
+                 for r in rows if r[1] == fetch_id]
+        a = R.assemble(pages)
+        expected[fetch_id] = (a["expected"], a["received"], a["pages"], a["broken"], a["complete"])
+    assert got == expected
+    assert got[1] == (250, 250, 3, False, True) and got[2] == (300, 100, 1, False, False)
+    assert got[3] == (300, 200, 2, True, False) and got[7] == (60, 60, 1, False, True)
