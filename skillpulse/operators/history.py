@@ -12,13 +12,12 @@ RAW_ORDER = ["loaded_at", "raw_id"]
 def latest_rows(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.
 
-    A hash aggregate with ``max_by`` combines map-side before the shuffle, so repeated
-    keys and exact copies shrink before they move; no key is skewed by construction.
+    A ``row_number() = 1`` window: Spark plans a per-group limit before the shuffle, so
+    repeated keys and exact copies shrink map-side, and one sort serves the pick. Keys are
+    per posting and day, so no group is hot.
     """
-    rest = [c for c in df.columns if c not in key]
-    ordering = F.struct(*[F.col(c) for c in order])
-    picked = df.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_row"))
-    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
+    latest_first = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_rn", F.row_number().over(latest_first)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def current_snapshots(raw: DataFrame) -> DataFrame:
