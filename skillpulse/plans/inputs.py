@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from skillpulse.sources.tables import read_table
 
 
+# Session settings every job needs: a snapshot day is a UTC calendar day, and a JSON
+# object with a repeated key keeps the last value, as common JSON parsers do.
+JOB_CONF = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
 @dataclass(frozen=True)
 class Tables:
     """Lazy readers for the tables stored as ``<name>.parquet`` in ``folder``."""
@@ -16,6 +21,10 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        for key, value in JOB_CONF.items():
+            self.spark.conf.set(key, value)
+
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 

@@ -7,6 +7,7 @@ only the days it changes; other days' files are never rewritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 READY_MARKER = "_READY"
@@ -34,12 +35,20 @@ def mark_ready(spark: SparkSession, path: str) -> None:
     fs.create(marker, True).close()
 
 
+# Hash buckets per day for day-partitioned writes: a very large day (an archive import)
+# is spread over this many tasks instead of one.
+DAY_SPLIT = 8
+
+
 def _by_day(df: DataFrame) -> DataFrame:
-    # Range partitioning on (day, next column) gives each task a contiguous slice of days,
-    # so a day is written as a few large files, and a very large day (an archive import)
-    # is split over several tasks instead of landing in one.
+    # Hash partitioning on (day, bucket of the posting or technology) groups each day into a
+    # few tasks, so a day is written as a few files, without the sampling pass (a second run
+    # of the whole input) that range partitioning needs.
     spread = next((c for c in ("source_job_id", "technology") if c in df.columns), None)
-    return df.repartitionByRange("snapshot_date", *([spread] if spread else []))
+    keys = [F.col("snapshot_date")]
+    if spread:
+        keys.append(F.pmod(F.hash(spread), F.lit(DAY_SPLIT)))
+    return df.repartition(*keys)
 
 
 def write_table(df: DataFrame, path: str) -> None:
