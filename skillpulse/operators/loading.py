@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skillpulse.functions.json import to_payload
 from skillpulse.operators.normalize import (flat_model_columns, paged_model_columns, with_flat_fields,
                                             with_paged_fields)
-from skillpulse.operators.validate import fetch_verdicts, flat_valid, judged_paged_records
+from skillpulse.operators.validate import fetch_outcomes, flat_valid, checked_paged_records
 from skillpulse.schemas import FLAT_SOURCE, HISTORY_COLUMNS, PAGED_SOURCE
 from skillpulse.sources.feeds import flat_elements
 
@@ -30,18 +30,18 @@ def paged_batch(pages: DataFrame, run_id: str | None = None, loaded_at: Column |
 
     Columns: the history columns plus ``load_id`` (the fetch_id) and ``_order``.
     """
-    judged = judged_paged_records(pages)
-    return paged_batch_from(pages, fetch_verdicts(pages, judged), run_id, loaded_at, judged)
+    checked = checked_paged_records(pages)
+    return paged_batch_from(pages, fetch_outcomes(pages, checked), run_id, loaded_at, checked)
 
 
-def paged_batch_from(pages: DataFrame, verdicts: DataFrame, run_id: str | None = None,
-                     loaded_at: Column | None = None, judged: DataFrame | None = None) -> DataFrame:
-    """As ``paged_batch``, from fetch verdicts already computed (and possibly stored)."""
-    judged = judged if judged is not None else judged_paged_records(pages)
-    passed = verdicts.where("passed").select(
+def paged_batch_from(pages: DataFrame, outcomes: DataFrame, run_id: str | None = None,
+                     loaded_at: Column | None = None, checked: DataFrame | None = None) -> DataFrame:
+    """As ``paged_batch``, from fetch outcomes already computed (and possibly stored)."""
+    checked = checked if checked is not None else checked_paged_records(pages)
+    passed = outcomes.where("passed").select(
         "fetch_id", F.col("snapshot_date").alias("_fetch_day"), "first_landed_at",
         F.explode("taken_pages").alias("page_id"))
-    loaded = with_paged_fields(judged.join(passed, ["fetch_id", "page_id"]))
+    loaded = with_paged_fields(checked.join(passed, ["fetch_id", "page_id"]))
     run, at = _stamp(run_id, loaded_at)
     payload = to_payload(F.struct(*paged_model_columns()))
     return loaded.select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillpulse.functions.json import field, parse_variant
-from skillpulse.operators.validate import judged_paged_records, record_id_text, with_flat_validity
+from skillpulse.operators.validate import checked_paged_records, record_id_text, with_flat_validity
 from skillpulse.schemas import FLAT_SOURCE, PAGED_SOURCE
 from skillpulse.sources.feeds import flat_elements
 
@@ -80,7 +80,7 @@ def _bad_bodies(df: DataFrame, source: str, file_id: str) -> DataFrame:
 
 def paged_rejects(pages: DataFrame) -> DataFrame:
     """Unreadable paged-feed bodies and invalid records of any page, with their raw text."""
-    records = judged_paged_records(pages).where(~F.col("valid")).select(
+    records = checked_paged_records(pages).where(~F.col("valid")).select(
         F.lit(PAGED_SOURCE).alias("source"), F.col("page_id").alias("file_id"), "snapshot_date",
         "element_index", record_id_text(field(F.col("rec"), "guid")).alias("record_id"),
         F.lit("record").alias("reason"), F.to_json("rec").alias("raw_text"))

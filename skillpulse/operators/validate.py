@@ -61,14 +61,14 @@ def flat_valid() -> Column:
 
 def with_paged_validity(records: DataFrame) -> DataFrame:
     """Paged records (column ``rec``) with a ``valid`` column."""
-    judged = with_paged_fields(records)
-    return judged.withColumn("valid", paged_valid()).drop(*kind_columns(judged))
+    checked = with_paged_fields(records)
+    return checked.withColumn("valid", paged_valid()).drop(*kind_columns(checked))
 
 
 def with_flat_validity(elements: DataFrame) -> DataFrame:
     """Flat records (column ``rec``) with a ``valid`` column."""
-    judged = with_flat_fields(elements)
-    return judged.withColumn("valid", flat_valid()).drop(*kind_columns(judged))
+    checked = with_flat_fields(elements)
+    return checked.withColumn("valid", flat_valid()).drop(*kind_columns(checked))
 
 
 def record_id_text(id_value: Column) -> Column:
@@ -78,17 +78,17 @@ def record_id_text(id_value: Column) -> Column:
         .when(k.isin("number", "boolean", "array", "object"), F.to_json(id_value))
 
 
-def judged_paged_records(pages: DataFrame) -> DataFrame:
+def checked_paged_records(pages: DataFrame) -> DataFrame:
     """Every paged-feed record with its validity."""
     return with_paged_validity(paged_records(pages))
 
 
-def fetch_verdicts(pages: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def fetch_outcomes(pages: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Per fetch: the assembly, the records in taken pages, the invalid ones, and passed."""
     assembled = assemble_fetches(pages)
-    judged = records if records is not None else judged_paged_records(pages)
+    checked = records if records is not None else checked_paged_records(pages)
     taken = taken_pages(assembled)
-    in_taken = judged.join(taken, ["fetch_id", "page_id"], "left_semi")
+    in_taken = checked.join(taken, ["fetch_id", "page_id"], "left_semi")
     counts = in_taken.groupBy("fetch_id").agg(
         F.count("*").alias("records"), F.count_if(~F.col("valid")).alias("invalid_records"))
     out = assembled.join(counts, "fetch_id", "left")
@@ -102,11 +102,11 @@ def fetch_verdicts(pages: DataFrame, records: DataFrame | None = None) -> DataFr
 
 def validate_strict(pages: DataFrame) -> DataFrame:
     """Per paged-feed fetch: records taken, invalid records, and whether the whole fetch passes."""
-    return fetch_verdicts(pages).select("fetch_id", "snapshot_date", "records", "invalid_records", "passed")
+    return fetch_outcomes(pages).select("fetch_id", "snapshot_date", "records", "invalid_records", "passed")
 
 
 def validate_lenient(elements: DataFrame) -> DataFrame:
     """Per flat-feed record (column ``rec``): its id as text and whether it is valid."""
-    judged = with_flat_validity(elements)
-    return judged.select("dump_id", "element_index", record_id_text(field(F.col("rec"), "id")).alias("record_id"),
+    checked = with_flat_validity(elements)
+    return checked.select("dump_id", "element_index", record_id_text(field(F.col("rec"), "id")).alias("record_id"),
                          "valid")

@@ -29,7 +29,7 @@ from skillpulse.operators import loading as ld
 from skillpulse.operators.demand import demand_from_histories
 from skillpulse.operators.history import current_snapshots
 from skillpulse.operators.quality import flat_rejects, paged_rejects
-from skillpulse.operators.validate import fetch_verdicts
+from skillpulse.operators.validate import fetch_outcomes
 from skillpulse.schemas import DEMAND, HISTORY, HISTORY_COLUMNS
 from skillpulse.sources import history_store as hs
 from skillpulse.sources.feeds import flat_elements
@@ -134,9 +134,9 @@ def ingest_paged(spark: SparkSession, pages: DataFrame, existing_raw: DataFrame,
     load-stat row reports passed = false and its rejects go to the quarantine.
     """
     run, at = load_stamp(run_id)
-    verdicts = stage_table(spark, fetch_verdicts(pages), store.batch("paged-verdicts"))
-    batch = stage_table(spark, ld.paged_batch_from(pages, verdicts, run, at), store.batch("paged"))
-    loads = verdicts.select(F.col("fetch_id").alias("load_id"), "snapshot_date", "passed",
+    outcomes = stage_table(spark, fetch_outcomes(pages), store.batch("paged-outcomes"))
+    batch = stage_table(spark, ld.paged_batch_from(pages, outcomes, run, at), store.batch("paged"))
+    loads = outcomes.select(F.col("fetch_id").alias("load_id"), "snapshot_date", "passed",
                             F.lit(run).alias("run_id"))
     hs.append_table(paged_rejects(pages), store.quarantine)
     return apply_batch(spark, batch, loads, existing_raw, store.paged_history, store.paged_stats)

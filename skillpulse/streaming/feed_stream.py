@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from skillpulse.operators import loading as ld
 from skillpulse.operators.history import current_snapshots
 from skillpulse.operators.quality import flat_rejects, paged_rejects
-from skillpulse.operators.validate import fetch_verdicts
+from skillpulse.operators.validate import fetch_outcomes
 from skillpulse.plans import history_jobs as hj
 from skillpulse.schemas import BOARD_DUMPS, BOARD_PAGES, FLAT_SOURCE, HISTORY_COLUMNS, PAGED_SOURCE
 
@@ -105,10 +105,10 @@ class IngestBatch:
         run, at = hj.load_stamp(f"stream-batch-{batch_id}")
 
         pages = as_pages(landed)
-        verdicts = hj.stage_table(spark, fetch_verdicts(pages), f"{store.root}/_batches/verdicts-{batch_id}")
-        paged = hj.stage_table(spark, ld.paged_batch_from(pages, verdicts, run, at),
+        outcomes = hj.stage_table(spark, fetch_outcomes(pages), f"{store.root}/_batches/outcomes-{batch_id}")
+        paged = hj.stage_table(spark, ld.paged_batch_from(pages, outcomes, run, at),
                            f"{store.root}/_batches/paged-{batch_id}")
-        paged_loads = verdicts.select(F.col("fetch_id").alias("load_id"), "snapshot_date", "passed")
+        paged_loads = outcomes.select(F.col("fetch_id").alias("load_id"), "snapshot_date", "passed")
         self._rebuild(spark, paged, paged_loads, self.base_paged, days, store.paged_history,
                       f"{store.paged_stats}/batch_id={batch_id}")
 

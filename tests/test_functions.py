@@ -1,4 +1,4 @@
-"""Column helpers on small rows built here, odd values included."""
+"""Column helpers on small rows built here, odd values included; all values are made up."""
 
 from __future__ import annotations
 

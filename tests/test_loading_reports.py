@@ -143,6 +143,7 @@ def test_daily_refresh_is_repeatable(spark):
 
 
 def test_attribution_fails_for_unknown_source(spark):
+    # A made-up raw row from a source the registry does not know.
     raw = spark.createDataFrame(
         [(1, "nowhere", "x", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1), None, "{}")], RAW_SNAPSHOTS)
     sources = Tables(spark, data_dir("sf0.001")).feed_sources
