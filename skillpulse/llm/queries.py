@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillpulse.llm.secrets import secret_report
 from skillpulse.llm.sentence_pieces import decode_pieces, encode_pieces
 from skillpulse.sources.tables import read_table
 
@@ -16,3 +17,8 @@ def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decode_pieces(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in each document, with those that look live rather than copied from an example."""
+    return secret_report(read_table(spark, sf_dir, "documents"))
