@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillpulse.llm.personal_data import personal_data_report
 from skillpulse.llm.secrets import secret_report
 from skillpulse.llm.sentence_pieces import decode_pieces, encode_pieces
 from skillpulse.sources.tables import read_table
@@ -22,3 +23,8 @@ def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in each document, with those that look live rather than copied from an example."""
     return secret_report(read_table(spark, sf_dir, "documents"))
+
+
+def personal_data_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each document, found by patterns and by a classifier trained on labeler votes."""
+    return personal_data_report(read_table(spark, sf_dir, "documents"))
