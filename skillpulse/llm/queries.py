@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpulse.llm.personal_data import personal_data_report
-from skillpulse.llm.secrets import secret_report
+from skillpulse.llm.secret_scan import secret_report
 from skillpulse.llm.sentence_pieces import decode_pieces, encode_pieces
 from skillpulse.sources.tables import read_table
 
