@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillpulse.llm.near_duplicates import near_duplicate_groups
 from skillpulse.llm.personal_data import personal_data_report
 from skillpulse.llm.secret_scan import secret_report
 from skillpulse.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -28,3 +29,9 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in each document, found by patterns and by a classifier trained on labeler votes."""
     return personal_data_report(read_table(spark, sf_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates and whether it is the one to keep."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"), "doc_id", "text")
+    return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"))
