@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skillpulse.llm.near_duplicates import near_duplicate_groups
 from skillpulse.llm.personal_data import personal_data_report
+from skillpulse.llm.quality_model import judge_quality
 from skillpulse.llm.secret_scan import secret_report
 from skillpulse.llm.sentence_pieces import decode_pieces, encode_pieces
 from skillpulse.sources.tables import read_table
@@ -35,3 +36,15 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near duplicates and whether it is the one to keep."""
     groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"), "doc_id", "text")
     return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids of the documents that reviewers labelled as good and harmless."""
+    return read_table(spark, sf_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether it is kept."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text")
+    judged = judge_quality(documents, trusted_documents(spark, sf_dir), "doc_id", "text", "lang")
+    return judged.select("doc_id", "lang", F.exp("_score").alias("perplexity"), F.col("_kept").alias("kept"))
