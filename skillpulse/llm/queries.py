@@ -10,6 +10,8 @@ from skillpulse.llm.personal_data import personal_data_report
 from skillpulse.llm.quality_model import judge_quality
 from skillpulse.llm.secret_scan import secret_report
 from skillpulse.llm.sentence_pieces import decode_pieces, encode_pieces
+from skillpulse.llm.sharding import with_slots, write_shards
+from skillpulse.llm.vector_search import top_matches
 from skillpulse.sources.tables import read_table
 
 
@@ -48,3 +50,16 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text")
     judged = judge_quality(documents, trusted_documents(spark, sf_dir), "doc_id", "text", "lang")
     return judged.select("doc_id", "lang", F.exp("_score").alias("perplexity"), F.col("_kept").alias("kept"))
+
+
+def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents written into 16 shards in random order, and each one's place there."""
+    shards = write_shards(read_table(spark, sf_dir, "documents"), 16)
+    text = F.coalesce("text", F.lit(""))
+    digests = shards.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), "_shard", "_block", "_place")
+    return with_slots(digests, shards).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("_shard").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return top_matches(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)
