@@ -12,6 +12,7 @@ from skillpulse.llm.secret_scan import secret_report
 from skillpulse.llm.sentence_pieces import decode_pieces, encode_pieces
 from skillpulse.llm.sharding import with_slots, write_shards
 from skillpulse.llm.vector_search import top_matches
+from skillpulse.llm.warc import normalize_archives, read_archives, write_archives
 from skillpulse.sources.tables import read_table
 
 
@@ -63,3 +64,8 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     return top_matches(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pages written to web archives, made seekable, and read back record by record."""
+    return read_archives(normalize_archives(write_archives(read_table(spark, sf_dir, "pages"))))
