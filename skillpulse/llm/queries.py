@@ -11,6 +11,7 @@ from skillpulse.llm.quality_model import judge_quality
 from skillpulse.llm.secret_scan import secret_report
 from skillpulse.llm.sentence_pieces import decode_pieces, encode_pieces
 from skillpulse.llm.sharding import with_slots, write_shards
+from skillpulse.llm.token_files import build_index, find_documents, read_token_ids, shard_starts, write_token_files
 from skillpulse.llm.vector_search import top_matches
 from skillpulse.llm.warc import normalize_archives, read_archives, write_archives
 from skillpulse.sources.tables import read_table
@@ -69,3 +70,13 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All pages written to web archives, made seekable, and read back record by record."""
     return read_archives(normalize_archives(write_archives(read_table(spark, sf_dir, "pages"))))
+
+
+def token_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents' token ids written to binary files, then found by key and read back."""
+    entries = write_token_files(read_table(spark, sf_dir, "documents"), "doc_id", "text")
+    documents = read_token_ids(find_documents(build_index(entries), entries.select("key", "copy")))
+    # Digests come before the join, so that ids are not shuffled.
+    digests = documents.select("key", "shard", "offset", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return digests.join(F.broadcast(shard_starts(entries)), "shard").select(
+        F.col("key").alias("doc_id"), (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
