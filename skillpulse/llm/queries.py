@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillpulse.llm.decontamination import leaked_items
 from skillpulse.llm.near_duplicates import near_duplicate_groups
 from skillpulse.llm.personal_data import personal_data_report
 from skillpulse.llm.quality_model import judge_quality
@@ -80,3 +81,10 @@ def token_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     digests = documents.select("key", "shard", "offset", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     return digests.join(F.broadcast(shard_starts(entries)), "shard").select(
         F.col("key").alias("doc_id"), (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, one row per document and item."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    benchmark = read_table(spark, sf_dir, "benchmark").select("item_id", "text")
+    return documents.select("doc_id", leaked_items(documents, "text", benchmark).alias("items")).select("doc_id", F.explode("items").alias("item_id"))
