@@ -107,12 +107,39 @@ def _weigh_words(benchmark: Benchmark, df: DataFrame, text: str) -> None:
     benchmark.weights = np.where(seen > COMMON_WORD * total, 0, np.log(total / (seen + 1)).clip(0)).astype(np.float32)
 
 
-def _passage_rows(benchmark: Benchmark, step: np.ndarray, at: np.ndarray, word: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(vectors: np.ndarray, index: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each run of ``index``, the sum of the vectors that it names.
+
+    Runs are cut into short ones, which are summed together: first their first vectors, then
+    the second ones, and so on. That is several times as fast as a reduction of all rows.
+    """
+    counts = np.diff(begins, append=len(index))
+    cuts = -(-counts // STEP)
+    first = np.cumsum(cuts) - cuts
+    starts = np.repeat(begins - first * STEP, cuts) + np.arange(cuts.sum()) * STEP
+    sizes = np.minimum(STEP, np.repeat(begins + counts, cuts) - starts)
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes = starts[order], sizes[order]
+    sums = np.zeros((len(starts), vectors.shape[1]), np.float32)
+    for low in range(0, len(starts), 1_024):
+        here, size = starts[low:low + 1_024], sizes[low:low + 1_024]
+        for k in range(int(size[0])):
+            some = int(np.searchsorted(-size, -k))
+            sums[low:low + some] += vectors[index[here[:some] + k]]
+    ordered = np.empty_like(sums)
+    ordered[order] = sums
+    return ordered if len(ordered) == len(begins) else np.add.reduceat(ordered, first, axis=0)
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+
+
+def _passage_rows(step: np.ndarray, word: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The steps that have weighted words, and the sums of those words' vectors."""
-    if not len(at):
-        return at, np.zeros((0, vectors.shape[1]), np.float32)
-    begins = np.flatnonzero(np.append(True, step[at][1:] != step[at][:-1]))
-    return step[at][begins], np.add.reduceat(vectors[word], begins, axis=0)
+    begins = _runs(step)
+    return step[begins], _summed(vectors, word, begins)
 
 
 def _fit_axes(benchmark: Benchmark, df: DataFrame, text: str) -> None:
@@ -138,12 +165,10 @@ def _fit_axes(benchmark: Benchmark, df: DataFrame, text: str) -> None:
                 at, word = benchmark.places(hashes)
                 used = benchmark.weights[word] > 0
                 at, word, step = at[used], word[used], _steps(first)[0]
-                steps, sums = _passage_rows(benchmark, step, at, word, weighted)
+                steps, sums = _passage_rows(step[at], word, weighted)
                 row, order = np.searchsorted(steps, step[at]), np.argsort(word, kind="stable")
-                for low in range(0, len(order), 50_000):
-                    part = order[low:low + 50_000]
-                    begins = np.flatnonzero(np.append(True, word[part][1:] != word[part][:-1]))
-                    total[word[part][begins]] += np.add.reduceat(sums[row[part]], begins, axis=0)
+                begins = _runs(word[order])
+                total[word[order][begins]] += _summed(sums, row[order], begins)
         total *= benchmark.weights[:, None]
         yield pa.record_batch([pa.array(np.arange(len(total))), pa.array([r.tobytes() for r in total])], names=["word", "row"])
 
@@ -201,7 +226,7 @@ def _leaks(texts: pa.Array, shared: Broadcast) -> pa.Array:
         step, begins = _steps(first)
         at, word = benchmark.places(hashes)
         used = benchmark.weights[word] > 0
-        steps, sums = _passage_rows(benchmark, step, at[used], word[used], benchmark.axes)
+        steps, sums = _passage_rows(step[at[used]], word[used], benchmark.axes)
         row_of_step = np.searchsorted(begins, steps, "right") - 1
         found = [set() for _ in range(len(offsets) - 1)]
         for low in range(0, len(steps), 8_192):

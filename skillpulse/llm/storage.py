@@ -22,11 +22,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _by_keys(df: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
+    small = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    return df.join(F.broadcast(keys) if small else keys, column, how)
+
+
 def keep_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows of ``df`` whose ``column`` is in ``keys`` (stored, one column of that name).
 
     A key list of at most ``BROADCAST_KEYS`` rows is broadcast, so that wide rows are not
     shuffled; a longer one is joined by a shuffle. The result is the same.
     """
-    small = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
-    return df.join(F.broadcast(keys) if small else keys, column, "left_semi")
+    return _by_keys(df, keys, column, "left_semi")
+
+
+def drop_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is null or not in ``keys``; joined as in ``keep_keys``."""
+    return _by_keys(df, keys, column, "left_anti")
