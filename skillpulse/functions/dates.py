@@ -19,7 +19,9 @@ def from_epoch(seconds: Column) -> Column:
 
 def from_iso(text: Column) -> Column:
     """ISO-8601 text, with its offset applied, to an instant; NULL when not ISO-8601."""
-    return F.when(text.rlike(ISO_DATETIME), text.try_cast(T.TimestampType()))
+    # The cast wants seconds before an offset and a capital Z.
+    full = F.regexp_replace(F.regexp_replace(text, "z$", "Z"), r"^(.{10}[T ]\d{2}:\d{2})(?=[Z+-])", "$1:00")
+    return F.when(text.rlike(ISO_DATETIME), full.try_cast(T.TimestampType()))
 
 
 def day_of(instant: Column) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skillpulse.functions.numbers import text_to_double
+
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -164,7 +166,7 @@ def text_of(name: str) -> Column:
 def number_of(name: str) -> Column:
     """A double from a JSON number or numeric text, else NULL."""
     return (F.when(kind(name) == "number", F.try_variant_get(value(name), "$", "double"))
-            .when(kind(name) == "string", F.try_variant_get(value(name), "$", "string").try_cast(T.DoubleType())))
+            .when(kind(name) == "string", text_to_double(F.try_variant_get(value(name), "$", "string"))))
 
 
 def kind_columns(df: DataFrame) -> list[str]:

@@ -9,6 +9,15 @@ from pyspark.sql import types as T
 SALARY_DECIMAL = T.DecimalType(38, 6)
 
 
+# A decimal number; a plain cast would also accept type suffixes such as 50f or 1d.
+NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def text_to_double(text: Column) -> Column:
+    """The number that a text states, NULL when it is not a decimal number."""
+    return F.when(text.rlike(NUMERIC_TEXT), text.try_cast(T.DoubleType()))
+
+
 def zero_to_null(value: Column) -> Column:
     """A salary of 0 means undisclosed."""
     return F.when(value != 0, value)

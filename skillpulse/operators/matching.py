@@ -4,10 +4,9 @@ A tag is credited to every dictionary row whose keyword it contains, ignoring ca
 (``ILIKE '%keyword%'``: ``_`` stands for one character and ``%`` for any run). A tag that
 matches no row is credited to technology and group ``other``.
 
-The dictionary is small and its size is checked before it is broadcast, so the theta
-join runs map-side as a broadcast nested loop with no shuffle of the tags. Beyond the
-limit, distinct tags are matched instead by an equi-join on keyword-length substrings,
-which shuffles only the distinct tags, never all tag rows.
+Each distinct tag is matched once, by an equi-join of its substrings with the keywords, and
+the result is joined back to the tag rows. So the work grows with the distinct tags and the
+matches, not with tags times keywords, and one method serves a dictionary of any size.
 """
 
 from __future__ import annotations
@@ -18,9 +17,6 @@ from pyspark.sql import functions as F
 from skillpulse.functions.text import is_pattern_keyword, keyword_hit
 from skillpulse.schemas import OTHER
 
-# Most dictionary rows broadcast to every task; beyond it the substring equi-join is used.
-MAX_BROADCAST_KEYWORDS = 200_000
-
 DICT_COLUMNS = ["technology", "keyword", "tech_group"]
 
 
@@ -33,41 +29,26 @@ def prepared_dictionary(dictionary: DataFrame) -> DataFrame:
         is_pattern_keyword(F.col("keyword")).alias("_kw_is_pattern"))
 
 
-def _hit(tags: DataFrame, kw: DataFrame):
-    return keyword_hit(tags["category"], tags["_tag_lower"], kw["_kw_lower"], kw["_kw_pattern"],
-                       kw["_kw_is_pattern"])
-
-
-def _fits_broadcast(dictionary: DataFrame) -> bool:
-    return dictionary.limit(MAX_BROADCAST_KEYWORDS + 1).count() <= MAX_BROADCAST_KEYWORDS
-
-
-def _credit_distinct_tags(tags: DataFrame, kw: DataFrame) -> DataFrame:
-    """(category, dictionary row) pairs for a dictionary too large to broadcast.
+def _credit_distinct_tags(tags: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(category, dictionary row) for every distinct tag and each keyword it contains.
 
-    Each literal keyword is found among the substrings of its own length of each distinct
-    lower-cased tag (an exact equi-join). Pattern keywords are looked up by their longest
-    literal run the same way and then checked with ILIKE; the few keywords made only of
-    wildcards, at most one per count of ``_``, are broadcast.
+    A keyword is looked up by its longest part without wildcards among the tag's substrings
+    of that length; keywords with wildcards are then checked in full. A keyword of wildcards
+    alone has an empty part, which every tag contains.
     """
+    kw = prepared_dictionary(dictionary)
+    longest = F.aggregate(F.split("_kw_lower", r"[%_\\\\]+"), F.lit(""), lambda best, part: F.when(F.length(part) > F.length(best), part).otherwise(best))
+    kw = kw.withColumn("_part", F.when(F.col("_kw_is_pattern"), longest).otherwise(F.col("_kw_lower")))
+    # The lengths that occur: no more than the longest keyword has characters.
+    lengths = kw.where("_part IS NOT NULL").agg(F.collect_set(F.length("_part")).alias("n")).head().n
+
     distinct = tags.select("category").distinct().withColumn("_tag_lower", F.lower("category"))
-    runs = F.split(F.col("_kw_lower"), r"[%_\\\\]+")
-    longest_run = F.aggregate(runs, F.lit(""),
-                              lambda acc, s: F.when(F.length(s) > F.length(acc), s).otherwise(acc))
-    anchored = kw.withColumn(
-        "_anchor", F.when(~F.col("_kw_is_pattern"), F.col("_kw_lower")).otherwise(longest_run))
-    lengths = anchored.where(F.length("_anchor") > 0).select(F.length("_anchor").alias("n")).distinct()
-    subs = distinct.join(F.broadcast(lengths), F.length("_tag_lower") >= F.col("n"))
-    subs = subs.select("category", "_tag_lower", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("_tag_lower") - F.col("n") + 1),
-        lambda i: F.substring("_tag_lower", i, F.col("n")))).alias("_anchor"))
-    subs = subs.distinct()
-    with_anchor = anchored.where(F.length("_anchor") > 0)
-    pairs = subs.join(with_anchor, "_anchor").where(_hit(subs, with_anchor))
-    wild = anchored.where(F.length("_anchor") == 0)
-    wild_pairs = distinct.join(F.broadcast(wild), _hit(distinct, wild))
-    cols = ["category", *DICT_COLUMNS]
-    return pairs.select(*cols).unionByName(wild_pairs.select(*cols)).distinct()
+    parts = F.flatten(F.transform(F.lit(lengths).cast("array<int>"), lambda n: F.when(n == 0, F.array(F.lit(""))).when(
+        F.length("_tag_lower") >= n, F.transform(F.sequence(F.lit(1), F.length("_tag_lower") - n + 1), lambda i: F.substring("_tag_lower", i, n)))
+        .otherwise(F.array().cast("array<string>"))))
+    found = distinct.select("category", "_tag_lower", F.explode(F.array_distinct(parts)).alias("_part")).join(kw, "_part")
+    hit = keyword_hit(F.col("category"), F.col("_tag_lower"), F.col("_kw_lower"), F.col("_kw_pattern"), F.col("_kw_is_pattern"))
+    return found.where(hit).select("category", *DICT_COLUMNS)
 
 
 def credit_tags(tags: DataFrame, dictionary: DataFrame, keep_unmatched: bool) -> DataFrame:
@@ -76,14 +57,8 @@ def credit_tags(tags: DataFrame, dictionary: DataFrame, keep_unmatched: bool) ->
     With ``keep_unmatched`` a tag without any match is kept once with NULL dictionary
     columns (a left join), else it is dropped (an inner join).
     """
-    kw = prepared_dictionary(dictionary)
-    how = "left" if keep_unmatched else "inner"
-    if _fits_broadcast(dictionary):
-        lowered = tags.withColumn("_tag_lower", F.lower("category"))
-        joined = lowered.join(F.broadcast(kw), _hit(lowered, kw), how)
-        return joined.select(*tags.columns, *DICT_COLUMNS)
-    credited = _credit_distinct_tags(tags, kw)
-    return tags.join(credited, "category", how).select(*tags.columns, *DICT_COLUMNS)
+    credited = _credit_distinct_tags(tags, dictionary)
+    return tags.join(credited, "category", "left" if keep_unmatched else "inner").select(*tags.columns, *DICT_COLUMNS)
 
 
 def match_keywords(tags: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -94,13 +69,7 @@ def match_keywords(tags: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def unmatched_tags(tags: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Tag rows containing no keyword, labelled technology and group ``other``."""
-    kw = prepared_dictionary(dictionary)
-    if _fits_broadcast(dictionary):
-        lowered = tags.withColumn("_tag_lower", F.lower("category"))
-        missed = lowered.join(F.broadcast(kw), _hit(lowered, kw), "left_anti")
-    else:
-        missed = tags.join(_credit_distinct_tags(tags, kw).select("category").distinct(),
-                           "category", "left_anti")
+    missed = tags.join(_credit_distinct_tags(tags, dictionary).select("category").distinct(), "category", "left_anti")
     return missed.select("snapshot_date", "source_job_id", "category",
                          F.lit(OTHER).alias("technology"), F.lit(OTHER).alias("tech_group"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from skillpulse.functions.dates import from_epoch, from_iso
 from skillpulse.functions.json import (field, first_present, kind, number_of, text_list_ok, text_of, value,
                                        with_field_kinds)
-from skillpulse.functions.numbers import zero_to_null
+from skillpulse.functions.numbers import text_to_double, zero_to_null
 
 # Paged feed model fields and the JSON keys tried for each, in order: camelCase first,
 # then the snake_case field name; pubDate is read only under its own key.
@@ -92,7 +92,7 @@ def paged_model_columns() -> list[Column]:
 
 def _flat_salary(name: str) -> Column:
     return (F.when(kind(name) == "number", zero_to_null(F.try_variant_get(value(name), "$", "double")))
-            .when(kind(name) == "string", F.try_variant_get(value(name), "$", "string").try_cast(T.DoubleType())))
+            .when(kind(name) == "string", text_to_double(F.try_variant_get(value(name), "$", "string"))))
 
 
 def flat_model_columns() -> list[Column]:

@@ -12,9 +12,6 @@ from skillpulse.operators.validate import checked_paged_records, record_id_text,
 from skillpulse.schemas import FLAT_SOURCE, PAGED_SOURCE
 from skillpulse.sources.feeds import flat_elements
 
-# Registry rows broadcast to every task when attributing rows; beyond it a shuffle join runs.
-MAX_BROADCAST_SOURCES = 100_000
-
 
 def check_not_null(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
     """(model, column_name, failures, passed) for each column, from one aggregate pass."""
@@ -58,15 +55,13 @@ def with_attribution(raw: DataFrame, sources: DataFrame) -> DataFrame:
 
     A row whose source is missing from the registry fails the query.
     """
-    small = sources.limit(MAX_BROADCAST_SOURCES + 1).count() <= MAX_BROADCAST_SOURCES
-    registry = sources.select("source", "name", "homepage", "attribution_required",
-                              F.lit(True).alias("_known"))
-    joined = raw.join(F.broadcast(registry) if small else registry, "source", "left")
-    known = F.when(F.col("_known").isNull(),
-                   F.raise_error(F.concat(F.lit("source missing from the registry: "), F.col("source"))))
+    registry = sources.select("source", "name", "homepage", "attribution_required", F.lit(True).alias("_known"))
+    joined = raw.join(registry, "source", "left")
+    # A filter, unlike a column, is evaluated whatever the caller selects or counts.
+    missing = F.raise_error(F.concat(F.lit("source missing from the registry: "), F.coalesce("source", F.lit("NULL"))))
+    joined = joined.where(F.coalesce(F.col("_known"), missing.cast("boolean")))
     return joined.select(
-        "raw_id", "source", "source_job_id", "snapshot_date",
-        F.coalesce(known.cast("string"), F.col("name")).alias("name"), "homepage", "attribution_required",
+        "raw_id", "source", "source_job_id", "snapshot_date", "name", "homepage", "attribution_required",
         F.concat(F.lit("Data from "), F.col("name"), F.lit(" ("), F.col("homepage"), F.lit(")"))
         .alias("attribution"))
 

@@ -18,6 +18,7 @@ from skillpulse.functions.json import (field, json_kind, kind, kind_columns, num
 from skillpulse.operators.normalize import (FLAT_DEFAULT_EMPTY, FLAT_TEXT, PAGED_NUMBER_LISTS,
                                             PAGED_OPTIONAL_TEXT, PAGED_REQUIRED_TEXT, PAGED_SALARIES,
                                             PAGED_TEXT_LISTS, with_flat_fields, with_paged_fields)
+from skillpulse.functions.numbers import text_to_double
 from skillpulse.sources.feeds import assemble_fetches, paged_records, taken_pages
 
 
@@ -32,7 +33,7 @@ def _nullish(name: str) -> Column:
 
 def _salary_ok(name: str) -> Column:
     numeric_text = (kind(name) == "string") & \
-        F.try_variant_get(value(name), "$", "string").try_cast("double").isNotNull()
+        text_to_double(F.try_variant_get(value(name), "$", "string")).isNotNull()
     return _nullish(name) | (kind(name) == "number") | numeric_text
 
 

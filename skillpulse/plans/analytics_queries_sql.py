@@ -31,7 +31,7 @@ both_feeds AS (
 salaried AS (
   SELECT DISTINCT m.technology, m.tech_group, m.source_job_id, b.source,
          b.min_salary::DOUBLE AS min_salary, b.max_salary::DOUBLE AS max_salary
-  FROM mentions m JOIN both_feeds b ON b.source_job_id = m.source_job_id AND b.snapshot_date = m.snapshot_date
+  FROM credited m JOIN both_feeds b ON b.source_job_id = m.source_job_id AND b.snapshot_date = m.snapshot_date
   WHERE m.snapshot_date = (SELECT max(snapshot_date) FROM demand) AND b.min_salary IS NOT NULL)"""
 
 SALARY_BY_TECHNOLOGY_SQL = "WITH " + SALARIED + """
@@ -74,18 +74,18 @@ companies AS (
 SELECT c.company_name AS company, m.technology, m.tech_group,
        count(DISTINCT m.source_job_id)::BIGINT AS job_count,
        min(m.snapshot_date) AS first_seen, max(m.snapshot_date) AS last_seen
-FROM mentions m JOIN companies c ON c.source_job_id = m.source_job_id AND c.snapshot_date = m.snapshot_date
+FROM credited m JOIN companies c ON c.source_job_id = m.source_job_id AND c.snapshot_date = m.snapshot_date
 GROUP BY ALL"""
 
 UNMATCHED_TAG_FREQUENCY_SQL = "WITH " + DEMAND + """
 SELECT category, count(DISTINCT source_job_id)::BIGINT AS postings, count(DISTINCT snapshot_date)::BIGINT AS days,
        min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen
-FROM unmatched GROUP BY category ORDER BY postings DESC, category"""
+FROM (SELECT * FROM credited WHERE keyword IS NULL) GROUP BY category ORDER BY postings DESC, category"""
 
 KEYWORD_OVERLAPS_SQL = "WITH " + DEMAND + """
 SELECT category, list_sort(list(DISTINCT technology)) AS technologies,
        count(DISTINCT technology)::INTEGER AS n_technologies, count(DISTINCT source_job_id)::BIGINT AS postings
-FROM matched GROUP BY category HAVING count(DISTINCT technology) >= 2"""
+FROM (SELECT * FROM credited WHERE keyword IS NOT NULL) GROUP BY category HAVING count(DISTINCT technology) >= 2"""
 
 UNUSED_KEYWORDS_SQL = "WITH " + DEMAND + """
 SELECT k.technology, k.keyword, k.tech_group FROM tech_keywords k
@@ -101,7 +101,7 @@ SELECT normal_form, list_sort(list(DISTINCT category)) AS variants, count(DISTIN
 FROM normal WHERE normal_form <> '' GROUP BY normal_form HAVING count(DISTINCT category) >= 2"""
 
 TECH_COOCCURRENCE_SQL = "WITH " + DEMAND + """,
-techs AS (SELECT DISTINCT snapshot_date, source_job_id, technology FROM mentions WHERE technology <> 'other')
+techs AS (SELECT DISTINCT snapshot_date, source_job_id, technology FROM credited WHERE technology <> 'other')
 SELECT a.snapshot_date, a.technology AS tech_a, b.technology AS tech_b,
        count(DISTINCT a.source_job_id)::BIGINT AS job_count
 FROM techs a JOIN techs b ON a.snapshot_date = b.snapshot_date AND a.source_job_id = b.source_job_id
@@ -121,7 +121,7 @@ both_feeds AS (
 salaried AS (
   SELECT DISTINCT m.technology, m.tech_group, m.source_job_id, b.source, b.salary_period, b.currency,
          b.min_salary::DOUBLE AS min_salary, b.max_salary::DOUBLE AS max_salary
-  FROM mentions m JOIN both_feeds b ON b.source_job_id = m.source_job_id AND b.snapshot_date = m.snapshot_date
+  FROM credited m JOIN both_feeds b ON b.source_job_id = m.source_job_id AND b.snapshot_date = m.snapshot_date
   WHERE m.snapshot_date = (SELECT max(snapshot_date) FROM demand) AND b.min_salary IS NOT NULL)
 SELECT technology, tech_group, salary_period, currency, count(*)::BIGINT AS salaried_postings,
        min(min_salary) AS min_low, max(max_salary) AS max_high, avg(min_salary) AS avg_min, avg(max_salary) AS avg_max
@@ -131,5 +131,5 @@ NEW_POSTING_DEMAND_SQL = "WITH " + DEMAND + """,
 listed AS (SELECT source_job_id, snapshot_date FROM stg_paged UNION ALL SELECT source_job_id, snapshot_date FROM stg_flat),
 firsts AS (SELECT source_job_id, min(snapshot_date) AS first_day FROM listed GROUP BY source_job_id)
 SELECT m.snapshot_date, m.technology, m.tech_group, count(DISTINCT m.source_job_id)::BIGINT AS new_job_count
-FROM mentions m JOIN firsts f ON f.source_job_id = m.source_job_id AND f.first_day = m.snapshot_date
+FROM credited m JOIN firsts f ON f.source_job_id = m.source_job_id AND f.first_day = m.snapshot_date
 GROUP BY ALL"""

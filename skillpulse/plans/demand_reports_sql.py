@@ -66,26 +66,14 @@ cleaned AS (
   WHERE trim(category, ' ') IS NOT NULL AND trim(category, ' ') <> ''),
 tags AS (SELECT DISTINCT source_job_id, snapshot_date, category FROM cleaned)"""
 
-MENTIONS = TAGS + """,
-matched AS (
-  SELECT t.snapshot_date, t.source_job_id, t.category, k.technology, k.keyword, k.tech_group
-  FROM tags t JOIN tech_keywords k ON t.category ILIKE '%' || k.keyword || '%'),
-unmatched AS (
-  SELECT t.snapshot_date, t.source_job_id, t.category,
-         'other' AS technology, 'other' AS tech_group
-  FROM tags t
-  WHERE NOT EXISTS (SELECT 1 FROM tech_keywords k WHERE t.category ILIKE '%' || k.keyword || '%')),
-mentions AS (
-  SELECT snapshot_date, technology, tech_group, source_job_id FROM matched
-  UNION ALL
-  SELECT snapshot_date, technology, tech_group, source_job_id FROM unmatched)"""
-
-DEMAND = MENTIONS + """,
+# The table tag_credits (category, technology, keyword, tech_group) is given: for each distinct
+# tag, its dictionary rows, or 'other' with a null keyword. The tests fill it in plain Python.
+DEMAND = TAGS + """,
+credited AS (SELECT * FROM tags JOIN tag_credits USING (category)),
 demand AS (
   SELECT snapshot_date, technology, tech_group, count(DISTINCT source_job_id)::BIGINT AS job_count
-  FROM mentions GROUP BY snapshot_date, technology, tech_group),
-latest AS (
-  SELECT * FROM demand WHERE snapshot_date = (SELECT max(snapshot_date) FROM demand))"""
+  FROM credited GROUP BY ALL),
+latest AS (SELECT * FROM demand WHERE snapshot_date = (SELECT max(snapshot_date) FROM demand))"""
 
 CURRENT_SNAPSHOTS_SQL = "WITH " + CURRENT_ROWS + """
 SELECT raw_id, source, source_job_id, snapshot_date, loaded_at, run_id, payload FROM cur_paged
@@ -98,9 +86,11 @@ UNION_FEEDS_SQL = "WITH " + TAGS + "\nSELECT * FROM stacked"
 EXPLODE_TAGS_SQL = "WITH " + TAGS + "\nSELECT * FROM exploded"
 DROP_BLANK_TAGS_SQL = "WITH " + TAGS + "\nSELECT * FROM cleaned"
 JOB_TAGS_SQL = "WITH " + TAGS + "\nSELECT * FROM tags"
-MATCH_KEYWORDS_SQL = "WITH " + MENTIONS + "\nSELECT * FROM matched"
-UNMATCHED_TAGS_SQL = "WITH " + MENTIONS + "\nSELECT * FROM unmatched"
-ALL_MENTIONS_SQL = "WITH " + MENTIONS + "\nSELECT * FROM mentions"
+MATCH_KEYWORDS_SQL = "WITH " + DEMAND + """
+SELECT snapshot_date, source_job_id, category, technology, keyword, tech_group FROM credited WHERE keyword IS NOT NULL"""
+UNMATCHED_TAGS_SQL = "WITH " + DEMAND + """
+SELECT snapshot_date, source_job_id, category, technology, tech_group FROM credited WHERE keyword IS NULL"""
+ALL_MENTIONS_SQL = "WITH " + DEMAND + "\nSELECT snapshot_date, technology, tech_group, source_job_id FROM credited"
 TECH_DEMAND_SQL = "WITH " + DEMAND + "\nSELECT * FROM demand"
 DEMAND_HISTORY_SQL = "WITH " + DEMAND + "\nSELECT * FROM demand ORDER BY snapshot_date DESC, job_count DESC"
 LATEST_SNAPSHOT_SQL = "WITH " + DEMAND + "\nSELECT * FROM latest"
@@ -187,7 +177,7 @@ WEEKLY_TECH_DEMAND_SQL = "WITH " + DEMAND + """
 SELECT date_trunc('week', snapshot_date)::DATE AS week_start, technology, tech_group,
        count(DISTINCT source_job_id)::BIGINT AS job_count,
        count(DISTINCT snapshot_date)::INTEGER AS days_present
-FROM mentions GROUP BY ALL"""
+FROM credited GROUP BY ALL"""
 
 DEMAND_BY_SOURCE_SQL = "WITH " + STAGED + """,
 feed_tags AS (
@@ -196,15 +186,9 @@ feed_tags AS (
     FROM stg_paged
     UNION ALL
     SELECT 'tidelist', source_job_id, snapshot_date, trim(unnest(categories), ' ') FROM stg_flat)
-  WHERE category IS NOT NULL AND category <> ''),
-feed_mentions AS (
-  SELECT t.snapshot_date, t.source, k.technology, k.tech_group, t.source_job_id
-  FROM feed_tags t JOIN tech_keywords k ON t.category ILIKE '%' || k.keyword || '%'
-  UNION ALL
-  SELECT t.snapshot_date, t.source, 'other', 'other', t.source_job_id FROM feed_tags t
-  WHERE NOT EXISTS (SELECT 1 FROM tech_keywords k WHERE t.category ILIKE '%' || k.keyword || '%'))
+  WHERE category IS NOT NULL AND category <> '')
 SELECT snapshot_date, source, technology, tech_group, count(DISTINCT source_job_id)::BIGINT AS job_count
-FROM feed_mentions GROUP BY ALL"""
+FROM feed_tags JOIN tag_credits USING (category) GROUP BY ALL"""
 
 TECH_DEMAND_SHARE_SQL = "WITH " + DEMAND + """,
 tagged AS (SELECT snapshot_date, count(DISTINCT source_job_id)::BIGINT AS tagged_postings

@@ -6,12 +6,16 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 import tempfile
+from functools import lru_cache
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from skillpulse.plans.demand_reports_sql import TAGS
 from skillpulse.session import RECOMMENDED_CONF
 
 TABLES = ["board_pages", "board_dumps", "paged_snapshots", "flat_snapshots", "tech_keywords",
@@ -38,7 +42,21 @@ def spark():
     session.stop()
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+@lru_cache
+def tag_credits(folder: str) -> pa.Table:
+    """Each distinct tag with the dictionary rows whose keyword it contains, or 'other' without one."""
+    con = duck(folder, credits=False)
+    tags = [r[0] for r in con.execute("WITH " + TAGS + " SELECT DISTINCT category FROM tags").fetchall()]
+    rows = []
+    keywords = con.execute("SELECT technology, keyword, tech_group FROM tech_keywords").fetchall()
+    for tag in tags:
+        # In a keyword, _ stands for any one character.
+        hits = [(tag, *k) for k in keywords if re.search(re.escape(k[1].lower()).replace("_", "."), tag.lower(), re.DOTALL)]
+        rows += hits or [(tag, "other", None, "other")]
+    return pa.table([pa.array(column, pa.string()) for column in zip(*rows)], names=["category", "technology", "keyword", "tech_group"])
+
+
+def duck(folder: str, credits: bool = True) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per table of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -46,6 +64,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    if credits:
+        con.register("tag_credits", tag_credits(folder))
     return con
 
 

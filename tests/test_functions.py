@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skillpulse.functions import dates, json as js, numbers, text
+from skillpulse.functions.dates import from_iso
+from skillpulse.functions.numbers import text_to_double
+from skillpulse.operators.matching import all_mentions
 
 
 def test_json_helpers(spark):
@@ -59,3 +62,19 @@ def test_keyword_patterns(spark):
                                        "technology string, keyword string, tech_group string")
     got = sorted((r.source_job_id, r.keyword) for r in match_keywords(tags, dictionary).collect())
     assert got == [("a", "ML"), ("a", "Ml_Ops"), ("b", "ML"), ("b", "Ml_Ops"), ("c", "ML")]
+
+
+def test_dates_and_numbers_as_feeds_write_them(spark):
+    """Offsets without seconds and a small z are dates; type suffixes are no numbers."""
+    rows = spark.createDataFrame([("2025-09-01T00:00+05:30", "50f"), ("2025-09-01T10:00:00z", " 1.5e3 ")], "day string, pay string")
+    got = rows.select(from_iso(F.col("day")).cast("string"), text_to_double(F.col("pay"))).collect()
+    assert [tuple(r) for r in got] == [("2025-08-31 18:30:00", None), ("2025-09-01 10:00:00", 1500.0)]
+
+
+def test_keywords_match_in_a_dictionary_of_any_size(spark):
+    """A quarter of a million made-up keywords, wildcards included, next to three that match."""
+    extra = spark.range(250_000).selectExpr("concat('tool', id) AS technology", "concat('unused', id) AS keyword", "'none' AS tech_group")
+    own = spark.createDataFrame([("Sparx", "SPAR", "data"), ("Any", "____________", "data"), ("Dot", "a_b", "data")], extra.schema)
+    tags = spark.createDataFrame([("d", "1", "big spark"), ("d", "2", "a-b"), ("d", "3", "zz"), ("d", "4", "twelve chars")], "snapshot_date string, source_job_id string, category string")
+    got = {(r.source_job_id, r.technology) for r in all_mentions(tags, own.union(extra)).collect()}
+    assert got == {("1", "Sparx"), ("2", "Dot"), ("3", "other"), ("4", "Any")}

@@ -1,4 +1,4 @@
-"""Physical-plan checks: no Python evaluation on the hot paths, a broadcast dictionary,
+"""Physical-plan checks: no Python evaluation on the hot paths, keyword matching by equality,
 pruned scans, and the latest-day filter pushed into the Parquet scan."""
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_demand_has_no_python_and_broadcasts_the_dictionary(spark):
+def test_demand_has_no_python_and_matches_keywords_by_equality(spark):
     plan = _plan(dr.tech_demand(spark, data_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
-    assert "BroadcastNestedLoopJoin" in plan and "BroadcastExchange" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "CartesianProduct" not in plan
 
 
