@@ -16,7 +16,7 @@ from skillpulse.llm.text_arrays import span_hashes
 class ChunkTable:
     """Ids by chunk, filled as new chunks appear; beyond ``most`` chunks it starts anew."""
 
-    def __init__(self, tokenize: Callable[[list[str]], list[list[int]]], most: int = 3_000_000):
+    def __init__(self, tokenize: Callable[[list[str]], list[list[int]]], most: int = 1_500_000):
         self.tokenize, self.most = tokenize, most
         self._clear()
 
@@ -26,16 +26,15 @@ class ChunkTable:
         self.counts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
+    def _learn(self, places: np.ndarray, keys: np.ndarray, chunks: list[str]) -> None:
+        """Add chunks, whose keys are sorted, before the given places of the sorted table."""
         found = self.tokenize(chunks)
         counts = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self.ids) + np.cumsum(counts) - counts
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, counts.sum())])
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
+        self.keys = np.insert(self.keys, places, keys)
+        self.starts = np.insert(self.starts, places, starts)
+        self.counts = np.insert(self.counts, places, counts)
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the byte spans one after another, and the number of ids of each span."""
@@ -50,7 +49,7 @@ class ChunkTable:
         new[inside] = self.keys[at[inside]] != distinct[inside]
         if new.any():
             raw = data.tobytes()
-            self._learn(distinct[new], [raw[s:e].decode() for s, e in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())])
+            self._learn(at[new], distinct[new], [raw[s:e].decode() for s, e in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())])
             at = np.searchsorted(self.keys, distinct)
         slots = at[inverse]
         counts = self.counts[slots]

@@ -1,6 +1,6 @@
 """Hashes of words, chunks and shingles, computed over whole Arrow text columns with numpy.
 
-Texts are handled as one byte array with row offsets, in slices of a few megabytes, so
+Texts are handled as one byte array with row offsets, in slices of about a megabyte, so
 memory stays bounded however many rows a batch has. One very long text is a slice of its own.
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
