@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpulse.session import new_run_dir
@@ -11,6 +11,12 @@ from skillpulse.session import new_run_dir
 BROADCAST_KEYS = 5_000_000
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a thousand rows and 16 MB at a time, which bounds their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
