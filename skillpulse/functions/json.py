@@ -22,6 +22,26 @@ def parse_variant(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+#: Accept what ``parse_variant`` accepts, and report unreadable text instead of dropping it.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_unread"}
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text of any length is JSON; a variant holds at most 128 MiB."""
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    return F.try_parse_json(text).isNotNull() | F.coalesce(F.size(alone) == 1, F.lit(False))
+
+
+def parse_array(text: Column) -> Column:
+    """The elements of a JSON array of any length, each as a variant; NULL for any other text."""
+    return F.from_json(text, "array<variant>", _STRICT)
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """Some fields of a JSON object of any length; ``_unread`` holds a text that does not fit them."""
+    return F.from_json(text, f"{fields}, _unread string", _STRICT)
+
+
 def field(value: Column, key: str) -> Column:
     """The variant under ``key`` of an object: SQL NULL when absent, variant null for JSON null."""
     return F.try_variant_get(value, f"$.{key}", "variant")

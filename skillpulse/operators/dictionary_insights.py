@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpulse.functions.text import tag_normal_form
+from skillpulse.operators.demand import tech_demand
+from skillpulse.operators.matching import all_mentions
 from skillpulse.schemas import OTHER
 
 
@@ -80,3 +82,12 @@ def heavy_hitter_tags(tags: DataFrame, n: int = 20) -> DataFrame:
     top = counts.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "category", "postings")
+
+
+def dictionary_change_impact(tags: DataFrame, dictionary: DataFrame, revised: DataFrame) -> DataFrame:
+    """Daily demand under the present and a revised dictionary, side by side; absent counts are 0."""
+    key = ["snapshot_date", "technology", "tech_group"]
+    before = tech_demand(all_mentions(tags, dictionary))
+    after = tech_demand(all_mentions(tags, revised)).withColumnRenamed("job_count", "revised_count")
+    both = before.join(after, key, "full").fillna(0, ["job_count", "revised_count"])
+    return both.select(*key, "job_count", "revised_count", (F.col("revised_count") - F.col("job_count")).alias("change"))

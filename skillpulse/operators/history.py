@@ -54,7 +54,8 @@ def daily_posting_churn(current: DataFrame) -> DataFrame:
         "source", "snapshot_date",
         F.lag("snapshot_date").over(day_order).alias("prev_feed_day"),
         F.lead("snapshot_date").over(day_order).alias("next_feed_day"))
-    rows = listed.join(feed_days, ["source", "snapshot_date"])
+    # One row per feed and day: bounded by the calendar, safe to broadcast.
+    rows = listed.join(F.broadcast(feed_days), ["source", "snapshot_date"])
     by_posting = Window.partitionBy("source", "source_job_id").orderBy("snapshot_date")
     rows = rows.select(
         "*",

@@ -119,3 +119,25 @@ def load_stats(existing_keys: DataFrame, batch: DataFrame, loads: DataFrame) ->
         *[c for c in loads.columns],
         F.col("_ins").alias("inserted"), (F.col("_tot") - F.col("_ins")).alias("updated"),
         F.col("_tot").alias("total"))
+
+
+def record_batch(records: DataFrame, source: str, run_id: str | None = None, loaded_at: Column | None = None) -> DataFrame:
+    """Raw history rows of records of any source, ready to merge.
+
+    ``records`` holds the struct ``record`` with any fields, of which only ``guid`` (text or a
+    whole number) is needed, and ``snapshot_date``, ``load_id`` and ``_order``. A record
+    without a guid is left out.
+    """
+    run, at = _stamp(run_id, loaded_at)
+    return records.where("record.guid IS NOT NULL").select(
+        F.lit(source).alias("source"), F.col("record.guid").cast("string").alias("source_job_id"), "snapshot_date",
+        to_payload(F.col("record")).alias("payload"), run.alias("run_id"), at.alias("loaded_at"), "load_id", "_order")
+
+
+def flat_records(dumps: DataFrame) -> DataFrame:
+    """The valid flat-feed records in the form that ``record_batch`` takes."""
+    valid = with_flat_fields(flat_elements(dumps, records_only=True)).where(flat_valid())
+    return valid.select(
+        F.struct(*flat_model_columns()).alias("record"), "snapshot_date", F.col("dump_id").alias("load_id"),
+        F.struct(F.col("landed_at").alias("t"), F.col("dump_id").alias("load"),
+                 F.col("element_index").cast("bigint").alias("pos")).alias("_order"))

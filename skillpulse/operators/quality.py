@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillpulse.functions.json import field, parse_variant
+from skillpulse.functions.json import field, is_json
 from skillpulse.operators.validate import checked_paged_records, record_id_text, with_flat_validity
 from skillpulse.schemas import FLAT_SOURCE, PAGED_SOURCE
 from skillpulse.sources.feeds import flat_elements
@@ -67,7 +67,7 @@ def with_attribution(raw: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _bad_bodies(df: DataFrame, source: str, file_id: str) -> DataFrame:
-    return df.where(parse_variant(F.col("body")).isNull()).select(
+    return df.where(~is_json(F.col("body"))).select(
         F.lit(source).alias("source"), F.col(file_id).alias("file_id"), "snapshot_date",
         F.lit(None).cast("int").alias("element_index"), F.lit(None).cast("string").alias("record_id"),
         F.lit("body").alias("reason"), F.col("body").alias("raw_text"))

@@ -6,7 +6,9 @@ report still stays a lazy plan. "Latest" is one global date found by a scalar su
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpulse.functions.numbers import whole_percent
@@ -130,3 +132,31 @@ def demand_change(demand: DataFrame) -> DataFrame:
         F.coalesce("job_count", F.lit(0)).cast("bigint").alias("job_count"),
         F.coalesce("prev_job_count", F.lit(0)).cast("bigint").alias("prev_job_count"),
         (F.coalesce("job_count", F.lit(0)) - F.coalesce("prev_job_count", F.lit(0))).cast("bigint").alias("change"))
+
+
+def dashboard_panels(demand: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every figure of the dashboard for the latest day, one row each, and the sources to name.
+
+    ``position`` orders the figures of a panel. Without demand only the sources appear.
+    """
+    def figures(panel: str, values: dict[str, Column]) -> DataFrame:
+        rows = F.array(*(F.struct(F.lit(i).alias("position"), F.lit(label).alias("label"), value.cast("bigint").alias("value"))
+                         for i, (label, value) in enumerate(values.items(), 1)))
+        return kpis.select(F.lit(panel).alias("panel"), F.inline(rows))
+
+    kpis = demand_kpis(demand).where("mentions > 0")
+    other = F.col("other_mentions")
+    largest = Window.orderBy(F.col("job_count").desc(), F.col("tech_group"))
+    parts = [
+        figures("metrics", {name: F.col(name) for name in ("technologies", "mentions", "other_pct")}),
+        top_technologies(demand).select(F.lit("ranking").alias("panel"), F.col("rank").alias("position"),
+                                        F.col("technology").alias("label"), "tech_group", F.col("job_count").alias("value")),
+        demand_by_group(demand).select(F.lit("groups").alias("panel"), F.row_number().over(largest).alias("position"),
+                                       F.col("tech_group").alias("label"), F.col("job_count").alias("value")),
+        figures("coverage", {"classified": F.col("mentions") - other, "unclassified": other}),
+        sources.where("attribution_required").select(
+            F.lit("attribution").alias("panel"), F.row_number().over(Window.orderBy("source")).alias("position"),
+            F.format_string("Data from %s (%s)", "name", "homepage").alias("label")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select("panel", "position", "label", "tech_group", "value")

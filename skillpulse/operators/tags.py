@@ -17,7 +17,7 @@ def explode_tags(stacked: DataFrame) -> DataFrame:
 
 def drop_blank_tags(tags: DataFrame) -> DataFrame:
     """Trim spaces from each tag and drop tags that are NULL or empty afterwards."""
-    cleaned = tags.select("source_job_id", "snapshot_date", clean_tag(F.col("category")).alias("category"))
+    cleaned = tags.withColumn("category", clean_tag(F.col("category")))
     return cleaned.where(F.col("category").isNotNull() & (F.col("category") != ""))
 
 

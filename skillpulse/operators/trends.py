@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillpulse.schemas import FLAT_SOURCE, OTHER, PAGED_SOURCE
+from skillpulse.functions.dates import iso_week_start
+from skillpulse.operators.history import latest_rows
+from skillpulse.operators.matching import credit_tags
+from skillpulse.operators.tags import drop_blank_tags
+from skillpulse.schemas import FLAT_SOURCE, PAGED_SOURCE
 
 # A slope, in postings per day, below which a technology counts as flat.
 FLAT_SLOPE = 0.05
@@ -16,8 +20,17 @@ BASELINE_DAYS = 14
 ANOMALY_Z = 3.0
 # Postings per day whose crossing raises an alert.
 ALERT_THRESHOLD = 10
-# |t| above which a salary difference is called significant (two-sided, about 5%).
-SIGNIFICANT_T = 1.96
+# Standard deviation, in postings, that a baseline has at least: a constant level still varies by chance.
+LEAST_DEVIATION = 1.0
+# Two-sided 5% points of Student's t for 1 to 10 degrees of freedom.
+T_POINTS = [12.706, 4.303, 3.182, 2.776, 2.571, 2.447, 2.365, 2.306, 2.262, 2.228]
+
+
+def _t_point(df: Column) -> Column:
+    """The |t| that chance exceeds in 5% of cases; past the table, an expansion in 1 / df around 1.96."""
+    table = F.array(*(F.lit(p) for p in T_POINTS))
+    return F.when(df < len(T_POINTS) + 1, F.get(table, F.greatest(F.floor(df), F.lit(1)).cast("int") - 1)) \
+        .otherwise(1.96 + 2.372 / df + 2.823 / (df * df))
 
 
 def demand_trends(demand: DataFrame) -> DataFrame:
@@ -59,16 +72,23 @@ def demand_anomalies(demand: DataFrame) -> DataFrame:
     """Technology-days whose postings lie more than ANOMALY_Z deviations from the prior baseline.
 
     The baseline is the mean and standard deviation of the technology's previous
-    BASELINE_DAYS rows; a window per technology holds only its own days.
+    BASELINE_DAYS snapshot days. A day without postings counts as 0, so a fall to zero is
+    flagged, and the deviation is at least LEAST_DEVIATION, so is a jump from a constant level.
     """
+    days = demand.agg(F.array_sort(F.collect_set("snapshot_date"))).scalar()
+    counts = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "job_count")))
+    demand = demand.groupBy("technology", "tech_group").agg(counts.alias("counts")).select(
+        "technology", "tech_group", "counts", F.explode(days).alias("snapshot_date")).select(
+        "snapshot_date", "technology", "tech_group",
+        F.coalesce(F.try_element_at("counts", F.col("snapshot_date")), F.lit(0)).alias("job_count"))
     w = Window.partitionBy("technology", "tech_group").orderBy("snapshot_date").rowsBetween(-BASELINE_DAYS, -1)
     scored = demand.select(
         "snapshot_date", "technology", "tech_group", "job_count",
         F.avg("job_count").over(w).alias("baseline_mean"),
         F.stddev_samp("job_count").over(w).alias("baseline_std"),
         F.count("job_count").over(w).alias("baseline_days"))
-    z = (F.col("job_count") - F.col("baseline_mean")) / F.col("baseline_std")
-    scored = scored.withColumn("z_score", F.when(F.col("baseline_std") > 0, z))
+    z = (F.col("job_count") - F.col("baseline_mean")) / F.greatest("baseline_std", F.lit(LEAST_DEVIATION))
+    scored = scored.withColumn("z_score", z)
     flagged = scored.where((F.col("baseline_days") >= BASELINE_MIN_DAYS) & (F.abs("z_score") > ANOMALY_Z))
     return flagged.withColumn("kind", F.when(F.col("z_score") > 0, "spike").otherwise("drop"))
 
@@ -133,7 +153,7 @@ def salary_significance(salaried: DataFrame) -> DataFrame:
                    F.when(testable, div(m1 - m2, F.sqrt(se2))).alias("t_stat"),
                    F.when(testable, div(se2 * se2, div(a1 * a1, n1 - 1) + div(a2 * a2, n2 - 1)))
                    .alias("welch_df"))
-    return out.withColumn("significant", F.coalesce(F.abs("t_stat") > SIGNIFICANT_T, F.lit(False)))
+    return out.withColumn("significant", F.coalesce(F.abs("t_stat") > _t_point(F.col("welch_df")), F.lit(False)))
 
 
 def cross_feed_duplicates(staged: DataFrame) -> DataFrame:
@@ -156,5 +176,22 @@ def cross_feed_duplicates(staged: DataFrame) -> DataFrame:
     return both.withColumn("likely_duplicates", F.least("paged_postings", "flat_postings"))
 
 
-def classified(demand: DataFrame) -> DataFrame:
-    return demand.where(F.col("technology") != OTHER)
+def salary_trends(staged: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Median advertised minimum salary per week, technology, currency and period, and its change.
+
+    A posting counts once a week, by its last row of that week; one that states no salary
+    there is left out. The change is from the latest earlier week that has a figure.
+    ``staged`` holds source, source_job_id, snapshot_date, categories, min_salary, currency
+    and salary_period.
+    """
+    weekly = staged.withColumn("week_start", iso_week_start(F.col("snapshot_date")))
+    last = latest_rows(weekly, ["source", "source_job_id", "week_start"], ["snapshot_date"]).where("min_salary IS NOT NULL")
+    unit = [F.coalesce(c, F.lit("")).alias(c) for c in ("currency", "salary_period")]
+    tags = last.select("week_start", "source", "source_job_id", F.col("min_salary").cast("double"), *unit,
+                       F.explode("categories").alias("category"))
+    key = ["technology", "tech_group", "currency", "salary_period"]
+    credited = credit_tags(drop_blank_tags(tags), dictionary, keep_unmatched=False)
+    paid = credited.select("week_start", *key, "source", "source_job_id", "min_salary").distinct()
+    medians = paid.groupBy("week_start", *key).agg(F.count("*").alias("postings"), F.median("min_salary").alias("median_salary"))
+    earlier = F.lag("median_salary").over(Window.partitionBy(*key).orderBy("week_start"))
+    return medians.select("week_start", *key, "postings", "median_salary", (F.col("median_salary") - earlier).alias("change"))

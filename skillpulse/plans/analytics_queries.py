@@ -191,3 +191,14 @@ def new_posting_demand(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     listed = _staged(t, []).select("source_job_id", "snapshot_date")
     return po.new_posting_demand(_mentions(t), listed)
+
+
+def salary_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly median salary per technology over the whole history."""
+    t = Tables(spark, folder)
+    columns = ["categories", "min_salary"]
+    paged = st.stage_paged(t.paged_snapshots, [*columns, "currency", "salary_period"])
+    missing = F.lit(None).cast("string")
+    flat = st.stage_flat(t.flat_snapshots, columns).select("*", missing.alias("currency"), missing.alias("salary_period"))
+    staged = po.with_feed(paged, flat, ["source_job_id", "snapshot_date", *columns, "currency", "salary_period"])
+    return tr.salary_trends(staged, t.tech_keywords)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skillpulse.functions.json import is_json, parse_array
 from skillpulse.operators import loading as ld
 from skillpulse.operators.demand import demand_from_histories
 from skillpulse.operators.history import current_snapshots
@@ -32,7 +33,6 @@ from skillpulse.operators.quality import flat_rejects, paged_rejects
 from skillpulse.operators.validate import fetch_outcomes
 from skillpulse.schemas import DEMAND, HISTORY, HISTORY_COLUMNS
 from skillpulse.sources import history_store as hs
-from skillpulse.sources.feeds import flat_elements
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ def load_stamp(run_id: str | None = None) -> tuple[str, Column]:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored days of a history, with the history columns in their usual order."""
-    return hs.read_stored(spark, path, HISTORY).select(*HISTORY_COLUMNS)
+    return hs.read_stored(spark, path, HISTORY, "source_job_id").select(*HISTORY_COLUMNS)
 
 
 def history_view(spark: SparkSession, base_raw: DataFrame, path: str, days: DataFrame | None = None) -> DataFrame:
@@ -105,8 +105,7 @@ def history_view(spark: SparkSession, base_raw: DataFrame, path: str, days: Data
     stored = read_history(spark, path)
     if days is not None:
         stored = stored.join(days, "snapshot_date", "left_semi")
-    stored_days = stored.select("snapshot_date").distinct()
-    return base.join(stored_days, "snapshot_date", "left_anti").unionByName(stored)
+    return base.join(F.broadcast(hs.stored_days(spark, path)), "snapshot_date", "left_anti").unionByName(stored)
 
 
 def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -116,13 +115,17 @@ def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, loads: DataFrame, base_raw: DataFrame,
-                history_path: str, stats_path: str) -> LoadResult:
-    """Count, then merge a staged batch into the history, rewriting the touched days only."""
+                store: Store, history_path: str, stats_path: str) -> LoadResult:
+    """Merge a staged batch into the history, rewriting the touched days only, then publish its counts.
+
+    The counts compare the batch with the history before the merge. They are set aside first
+    and join the load stats last, so a load that fails half-way reports nothing.
+    """
     days = batch.select("snapshot_date").distinct()
     existing = history_view(spark, base_raw, history_path, days)
-    stats = ld.load_stats(existing, batch, loads)
+    stats = stage_table(spark, ld.load_stats(existing, batch, loads), store.batch("stats"))
+    hs.overwrite_days(ld.upsert(existing, batch), history_path, days)
     hs.append_table(stats, stats_path)
-    hs.overwrite_days(ld.upsert(existing, batch), history_path)
     return LoadResult(spark.read.parquet(stats_path), days)
 
 
@@ -139,7 +142,7 @@ def ingest_paged(spark: SparkSession, pages: DataFrame, existing_raw: DataFrame,
     loads = outcomes.select(F.col("fetch_id").alias("load_id"), "snapshot_date", "passed",
                             F.lit(run).alias("run_id"))
     hs.append_table(paged_rejects(pages), store.quarantine)
-    return apply_batch(spark, batch, loads, existing_raw, store.paged_history, store.paged_stats)
+    return apply_batch(spark, batch, loads, existing_raw, store, store.paged_history, store.paged_stats)
 
 
 def ingest_flat(spark: SparkSession, dumps: DataFrame, existing_raw: DataFrame, store: Store,
@@ -149,14 +152,12 @@ def ingest_flat(spark: SparkSession, dumps: DataFrame, existing_raw: DataFrame,
     batch = stage_table(spark, ld.flat_batch(dumps, run, at), store.batch("flat"))
     loads = dumps.select(F.col("dump_id").alias("load_id"), "snapshot_date", F.lit(run).alias("run_id"))
     hs.append_table(flat_rejects(dumps).unionByName(not_array_bodies(dumps)), store.quarantine)
-    return apply_batch(spark, batch, loads, existing_raw, store.flat_history, store.flat_stats)
+    return apply_batch(spark, batch, loads, existing_raw, store, store.flat_history, store.flat_stats)
 
 
 def not_array_bodies(dumps: DataFrame) -> DataFrame:
     """Flat-feed bodies that are JSON but not an array; they load nothing and are reported."""
-    doc = F.try_parse_json("body")
-    is_array = F.try_variant_get(doc, "$", "array<variant>").isNotNull()
-    return dumps.where(doc.isNotNull() & ~is_array).select(
+    return dumps.where(parse_array(F.col("body")).isNull() & is_json(F.col("body"))).select(
         F.lit("tidelist").alias("source"), F.col("dump_id").alias("file_id"), "snapshot_date",
         F.lit(None).cast("int").alias("element_index"), F.lit(None).cast("string").alias("record_id"),
         F.lit("body").alias("reason"), F.col("body").alias("raw_text"))
@@ -171,7 +172,7 @@ def build_demand(spark: SparkSession, paged_raw: DataFrame, flat_raw: DataFrame,
 
 def read_demand(spark: SparkSession, path: str) -> DataFrame:
     stored = T.StructType([f for f in DEMAND.fields if f.name != "snapshot_date"] + [DEMAND["snapshot_date"]])
-    return hs.read_stored(spark, path, stored).select("snapshot_date", "technology", "tech_group", "job_count")
+    return hs.read_stored(spark, path, stored, "technology").select("snapshot_date", "technology", "tech_group", "job_count")
 
 
 def refresh_days(spark: SparkSession, store: Store, base_paged: DataFrame, base_flat: DataFrame,
@@ -179,7 +180,7 @@ def refresh_days(spark: SparkSession, store: Store, base_paged: DataFrame, base_
     """Recompute demand for ``days`` from the current histories and overwrite only those days."""
     paged = history_view(spark, base_paged, store.paged_history, days)
     flat = history_view(spark, base_flat, store.flat_history, days)
-    hs.overwrite_days(demand_from_histories(paged, flat, dictionary, deduplicate=False), store.demand)
+    hs.overwrite_days(demand_from_histories(paged, flat, dictionary, deduplicate=False), store.demand, days)
     return read_demand(spark, store.demand)
 
 
@@ -201,6 +202,11 @@ def latest_landed_day(pages: DataFrame, dumps: DataFrame) -> dt.date | None:
     return landed_days(pages, dumps).agg(F.max("snapshot_date")).first()[0]
 
 
-def records_of(dumps: DataFrame) -> DataFrame:
-    """Flat-feed posting records of the landed responses."""
-    return flat_elements(dumps, records_only=True)
+def load_records(spark: SparkSession, records: DataFrame, source: str, existing_raw: DataFrame, store: Store) -> DataFrame:
+    """Load records of any source (see ``record_batch``) and return the source's history afterwards."""
+    run, at = load_stamp()
+    path = f"{store.root}/{source}_history"
+    batch = stage_table(spark, ld.record_batch(records, source, run, at), store.batch(source))
+    loads = batch.select("load_id", "snapshot_date").distinct()
+    apply_batch(spark, batch, loads, existing_raw, store, path, f"{store.root}/{source}_load_stats")
+    return history_view(spark, existing_raw, path)

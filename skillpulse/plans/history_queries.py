@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skillpulse.operators import history as hi
 from skillpulse.operators import loading as ld
 from skillpulse.operators import quality as qa
+from skillpulse.operators import reports as rp
 from skillpulse.operators import staging as st
 from skillpulse.operators import tags as tg
 from skillpulse.plans import history_jobs as hj
@@ -180,3 +181,8 @@ def run_model_tests(spark: SparkSession, folder: str) -> DataFrame:
                              st.stage_flat(t.flat_snapshots, ["categories"]))
     demand = build_tech_demand(spark, folder)
     return qa.run_model_tests(stg_paged, stg_flat, tg.job_tags(stacked), demand)
+
+
+def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and store the demand table, then every dashboard figure from the stored rows."""
+    return rp.dashboard_panels(build_tech_demand(spark, folder), Tables(spark, folder).feed_sources)

@@ -35,7 +35,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and stream checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when that is unset, as in a
-    local run, a fresh local folder is made and registered as the checkpoint folder.
+    local run, a fresh local folder is made and registered as the checkpoint folder; on a
+    cluster that is an error, as executors would not share the folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -43,6 +44,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="skillpulse-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -1,7 +1,7 @@
 """Landed feed responses: unwrapping page envelopes and response arrays into records.
 
-Bodies are parsed once into variants. Records stay variants (column ``rec``) inside the
-library so that validation sees each value's JSON type; the public readers render them
+Each record of a body is parsed into a variant of its own, so a body may have any length.
+Records stay variants (column ``rec``) inside the library so that validation sees each value's JSON type; the public readers render them
 back to JSON text. Every step works within one landed row, except page assembly, which
 groups the small per-page facts (offset, record count, flags) of one fetch.
 """
@@ -12,22 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skillpulse.functions.json import field, parse_variant, variant_elements
+from skillpulse.functions.json import field, is_json, parse_array, parse_object
 
 PAGE_COLUMNS = ["page_id", "fetch_id", "snapshot_date", "page_offset"]
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Each landed page with its parsed body: is_json, the jobs array, its size and totalCount."""
-    doc = parse_variant(F.col("body"))
-    parsed = pages.select(*PAGE_COLUMNS, "landed_at", doc.alias("_doc"))
-    jobs = F.try_variant_get(F.col("_doc"), "$.jobs", "array<variant>")
+    doc = parse_object(F.col("body"), "jobs array<variant>, totalCount variant")
+    parsed = pages.select(*PAGE_COLUMNS, "landed_at", "body", doc.alias("_doc"))
+    read = F.col("_doc").isNotNull() & F.col("_doc._unread").isNull()
+    jobs = F.when(read, F.col("_doc.jobs"))
     return parsed.select(
         *PAGE_COLUMNS, "landed_at",
-        F.col("_doc").isNotNull().alias("is_json"),
+        (read | is_json(F.col("body"))).alias("is_json"),
         jobs.alias("jobs"),
         F.coalesce(F.size(jobs), F.lit(0)).cast("int").alias("n_jobs"),
-        F.try_variant_get(F.col("_doc"), "$.totalCount", "bigint").alias("total_count"))
+        F.try_variant_get(F.col("_doc.totalCount"), "$", "bigint").alias("total_count"))
 
 
 def paged_records(pages: DataFrame) -> DataFrame:
@@ -37,20 +38,14 @@ def paged_records(pages: DataFrame) -> DataFrame:
         .withColumn("element_index", F.col("element_index").cast("int"))
 
 
-_PAGE_TEXTS = T.StructType([T.StructField("jobs", T.ArrayType(T.StringType()))])
-
-
 def read_paged_feed(pages: DataFrame) -> DataFrame:
     """One row per posting record of every landed page, the record as its own JSON text.
 
-    The variant parse decides which bodies hold a jobs array; the text of each element is
-    taken from the body as sent (``from_json`` to an array of strings), so numbers keep
-    their spelling.
+    The text is taken from the body as sent, so numbers keep their spelling.
     """
-    doc = parse_variant(F.col("body"))
-    has_jobs = F.try_variant_get(doc, "$.jobs", "array<variant>").isNotNull()
-    texts = F.from_json(F.col("body"), _PAGE_TEXTS)["jobs"]
-    rows = pages.where(has_jobs).select(*PAGE_COLUMNS, F.posexplode(texts).alias("element_index", "record"))
+    doc = parse_object(F.col("body"), "jobs array<string>")
+    read = pages.select(*PAGE_COLUMNS, doc.alias("_doc")).where(F.col("_doc._unread").isNull())
+    rows = read.select(*PAGE_COLUMNS, F.posexplode("_doc.jobs").alias("element_index", "record"))
     return rows.withColumn("element_index", F.col("element_index").cast("int"))
 
 
@@ -141,8 +136,7 @@ def flat_elements(dumps: DataFrame, records_only: bool = False, limit: int | Non
     the first records of each response. With ``with_text`` each element also carries its
     own JSON text as sent (``element``). All steps work inside the row's own array.
     """
-    doc = parse_variant(F.col("body"))
-    arr = variant_elements(doc)
+    arr = parse_array(F.col("body"))
     texts = F.from_json(F.col("body"), T.ArrayType(T.StringType())) if with_text else None
 
     def entry(e, i):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 READY_MARKER = "_READY"
@@ -35,42 +36,38 @@ def mark_ready(spark: SparkSession, path: str) -> None:
     fs.create(marker, True).close()
 
 
-# Hash buckets per day for day-partitioned writes: a very large day (an archive import)
-# is spread over this many tasks instead of one.
-DAY_SPLIT = 8
-
-
 def _by_day(df: DataFrame) -> DataFrame:
-    # Hash partitioning on (day, bucket of the posting or technology) groups each day into a
-    # few tasks, so a day is written as a few files, without the sampling pass (a second run
-    # of the whole input) that range partitioning needs.
-    spread = next((c for c in ("source_job_id", "technology") if c in df.columns), None)
-    keys = [F.col("snapshot_date")]
-    if spread:
-        keys.append(F.pmod(F.hash(spread), F.lit(DAY_SPLIT)))
-    return df.repartition(*keys)
+    # Small days share a task and a large one (an archive import) is split by size.
+    return df.hint("rebalance", "snapshot_date")
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write the whole table, replacing any earlier one, and mark it ready."""
-    _by_day(df).write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    (_by_day(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("snapshot_date").parquet(path))
     mark_ready(df.sparkSession, path)
 
 
-def overwrite_days(df: DataFrame, path: str) -> None:
-    """Replace exactly the day partitions present in ``df``; other days stay."""
-    (_by_day(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def overwrite_days(df: DataFrame, path: str, days: DataFrame) -> None:
+    """Replace the day partitions of ``days``, also those that ``df`` has no rows for; other days stay.
+
+    A dynamic overwrite leaves a day without new rows as it was, so each day also gets one
+    row that holds nothing but the day. ``read_stored`` leaves these rows out.
+    """
+    marked = df.unionByName(days.select("snapshot_date").distinct(), allowMissingColumns=True)
+    (_by_day(marked).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
     mark_ready(df.sparkSession, path)
 
 
-def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a stored table; the partition column comes back as a date."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    return df
+def read_stored(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """Read the rows of a stored table; ``key`` is a column that every row fills."""
+    return spark.read.schema(schema).parquet(path).where(F.col(key).isNotNull())
+
+
+def stored_days(spark: SparkSession, path: str) -> DataFrame:
+    """The days that a stored table has written, empty ones included."""
+    return spark.read.schema("snapshot_date date").parquet(path).distinct()
 
 
 def append_table(df: DataFrame, path: str) -> None:

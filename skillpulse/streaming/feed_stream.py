@@ -131,7 +131,7 @@ class IngestBatch:
         base = current_snapshots(base_raw.join(F.broadcast(days), "snapshot_date", "left_semi")) \
             .select(*HISTORY_COLUMNS)
         ld.load_stats(base, loaded, loads).write.mode("overwrite").parquet(stats_path)
-        hj.hs.overwrite_days(ld.upsert(base, loaded), history_path)
+        hj.hs.overwrite_days(ld.upsert(base, loaded), history_path, days)
 
 
 def run_ingest_stream(spark: SparkSession, pages: DataFrame, dumps: DataFrame, base_paged: DataFrame,
