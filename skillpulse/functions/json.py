@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skillpulse.functions.numbers import text_to_double
+from skillpulse.functions.numbers import SALARY_DECIMAL, text_to_double
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -98,16 +98,19 @@ def numeric_value(value: Column) -> Column:
             .when(kind == "string", F.try_variant_get(value, "$", "string").try_cast(T.DoubleType())))
 
 
-def payload_struct(payload: Column | str, text_fields: list[str], array_fields: list[str]) -> Column:
-    """Parse a stored payload once into text and text-array fields.
+def payload_struct(payload: Column | str, text_fields: list[str], array_fields: list[str],
+                   salary_fields: tuple[str, ...] = ()) -> Column:
+    """Parse a stored payload once into text, text-array and salary fields.
 
     A text field holds the value's text (a number as parsed), NULL when the key is
     absent or JSON null. An array field holds the elements as text when the value is an array
-    and NULL otherwise, so a string that merely looks like an array is never split.
+    and NULL otherwise, so a string that merely looks like an array is never split. A salary
+    field is an exact decimal, NULL when the value is no number.
     """
     schema = T.StructType(
         [T.StructField(f, T.StringType()) for f in text_fields]
-        + [T.StructField(f, T.ArrayType(T.StringType())) for f in array_fields])
+        + [T.StructField(f, T.ArrayType(T.StringType())) for f in array_fields]
+        + [T.StructField(f, SALARY_DECIMAL) for f in salary_fields])
     return F.from_json(payload, schema)
 
 

@@ -79,14 +79,15 @@ def posting_changes(current: DataFrame) -> DataFrame:
     """Rows whose payload differs from the posting's previous listed row, with changed keys.
 
     Payloads compare as parsed JSON: each top-level value is re-serialized from its
-    variant, so key order, spacing and number spelling do not matter.
+    variant, so key order, spacing and number spelling do not matter. Only a hash of each
+    value is shuffled, not the payload.
     """
     parsed = current.select(
         "source", "source_job_id", "snapshot_date",
         F.try_variant_get(F.try_parse_json("payload"), "$", "map<string,variant>").alias("_obj"))
     canon = parsed.select(
         "source", "source_job_id", "snapshot_date",
-        F.transform_values("_obj", lambda k, v: _canonical_json(v)).alias("fields"))
+        F.transform_values("_obj", lambda k, v: F.xxhash64(_canonical_json(v))).alias("fields"))
     w = Window.partitionBy("source", "source_job_id").orderBy("snapshot_date")
     paired = canon.select("*", F.lag("fields").over(w).alias("prev_fields"),
                           F.lag("snapshot_date").over(w).alias("prev_date"))
@@ -99,14 +100,19 @@ def posting_changes(current: DataFrame) -> DataFrame:
     return out.where(F.size("changed_fields") > 0)
 
 
-_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_DOUBLE = r"^(FLOAT|DOUBLE)$"
 
 
 def _canonical_scalar(value):
-    """Text of a JSON value with numbers rendered through double, so 1 and 1.0 agree."""
-    return (F.when(F.schema_of_variant(value).rlike(_NUMBER),
-                   F.try_variant_get(value, "$", "double").cast("string"))
-            .otherwise(F.to_json(value)))
+    """Text of a JSON value in which equal numbers look alike, however they were spelled.
+
+    Integers and decimals keep all their digits. Only a number with an exponent is a double;
+    it is written as a decimal where that loses nothing.
+    """
+    double = F.try_variant_get(value, "$", "double")
+    exact = double.try_cast("decimal(38,18)")
+    plain = F.when(exact.cast("double") == double, F.regexp_replace(exact.cast("string"), r"\.?0+$", ""))
+    return F.when(F.schema_of_variant(value).rlike(_DOUBLE), F.coalesce(plain, double.cast("string"))).otherwise(F.to_json(value))
 
 
 def _canonical_json(value):

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillpulse.functions.json import payload_struct, text_array_or_empty
-from skillpulse.functions.numbers import to_decimal
 from skillpulse.operators.history import HISTORY_KEY, RAW_ORDER, latest_rows
 
 ROW_COLUMNS = ["source_job_id", "snapshot_date", "loaded_at"]
+SALARIES = ("min_salary", "max_salary")
 
 # Paged payload: text fields, then array fields, as staged.
 PAGED_TEXT = ["title", "company_name", "company_slug", "employment_type", "salary_period",
@@ -35,8 +35,6 @@ STAGE_FLAT_COLUMNS = ["title", "company_name", "company_slug", "categories", "mi
 
 
 def _typed(name: str, parsed: Column) -> Column:
-    if name in ("min_salary", "max_salary"):
-        return to_decimal(parsed).alias(name)
     if name in ("pub_date", "expiry_date"):
         return parsed.try_cast("timestamp").alias(name)
     return parsed.alias(name)
@@ -44,9 +42,10 @@ def _typed(name: str, parsed: Column) -> Column:
 
 def _stage(raw: DataFrame, fields: dict[str, str], arrays: dict[str, str],
            columns: list[str], deduplicate: bool) -> DataFrame:
-    wanted_text = [k for k, v in fields.items() if v in columns]
+    wanted_text = [k for k, v in fields.items() if v in columns and v not in SALARIES]
+    salaries = tuple(k for k, v in fields.items() if v in columns and v in SALARIES)
     wanted_arrays = [k for k, v in arrays.items() if v in columns]
-    parsed = payload_struct(F.col("payload"), wanted_text, wanted_arrays).alias("_p")
+    parsed = payload_struct(F.col("payload"), wanted_text, wanted_arrays, salaries).alias("_p")
     staged_cols = []
     for key, name in fields.items():
         if name in columns:

@@ -157,23 +157,24 @@ def salary_significance(salaried: DataFrame) -> DataFrame:
 
 
 def cross_feed_duplicates(staged: DataFrame) -> DataFrame:
-    """Jobs listed on both boards under different ids, found by day, company and title.
+    """Jobs listed on both boards under different ids: pairs of one posting from each board.
 
-    The match key is the snapshot day with the lower-cased, space-collapsed company and
-    title. Each feed is first reduced to one row per key, so keys shared by many postings
-    (a staffing company) never multiply into pairs. likely_duplicates is the smaller of the
-    two feeds' posting counts: the jobs demand would count twice.
+    Postings match on the snapshot day and on company and title, case and spacing ignored. The
+    n-th posting of one board, by id, pairs with the n-th of the other, so each is in one pair
+    at most and demand can leave out one of the two. An id that both boards list on a day is no
+    duplicate here, as demand counts it once already.
     """
     def norm(c):
         return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
-    keyed = staged.where(F.col("company_name").isNotNull() & F.col("title").isNotNull()).select(
-        "source", "source_job_id", "snapshot_date",
-        norm(F.col("company_name")).alias("company_key"), norm(F.col("title")).alias("title_key"))
-    per_key = keyed.groupBy("snapshot_date", "company_key", "title_key").agg(
-        F.count_distinct(F.when(F.col("source") == PAGED_SOURCE, F.col("source_job_id"))).alias("paged_postings"),
-        F.count_distinct(F.when(F.col("source") == FLAT_SOURCE, F.col("source_job_id"))).alias("flat_postings"))
-    both = per_key.where((F.col("paged_postings") > 0) & (F.col("flat_postings") > 0))
-    return both.withColumn("likely_duplicates", F.least("paged_postings", "flat_postings"))
+    key = ["snapshot_date", "company_key", "title_key"]
+    job = F.struct(norm(F.col("company_name")).alias("company_key"), norm(F.col("title")).alias("title_key"))
+    on_one_board = staged.groupBy("snapshot_date", "source_job_id").agg(
+        F.min("source").alias("source"), F.max("source").alias("_last"), F.min(job).alias("_job")).where("source = _last")
+    jobs = on_one_board.select("snapshot_date", "_job.*", "source", "source_job_id").dropna(subset=key)
+    jobs = jobs.withColumn("_n", F.row_number().over(Window.partitionBy(*key, "source").orderBy("source_job_id")))
+    paged = jobs.where(F.col("source") == PAGED_SOURCE).select(*key, "_n", F.col("source_job_id").alias("paged_job_id"))
+    flat = jobs.where(F.col("source") == FLAT_SOURCE).select(*key, "_n", F.col("source_job_id").alias("flat_job_id"))
+    return paged.join(flat, [*key, "_n"]).drop("_n")
 
 
 def salary_trends(staged: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -13,15 +13,12 @@ from skillpulse.operators import postings as po
 from skillpulse.operators import staging as st
 from skillpulse.operators import tags as tg
 from skillpulse.operators import trends as tr
+from skillpulse.plans.demand_reports import stored_demand
 from skillpulse.plans.inputs import Tables
 
 SALARY_COLUMNS = ["source_job_id", "snapshot_date", "min_salary", "max_salary"]
 
 
-def _demand(t: Tables) -> DataFrame:
-    return dm.demand_from_histories(t.paged_snapshots, t.flat_snapshots, t.tech_keywords)
-
-
 def _tags(t: Tables) -> DataFrame:
     return dm.distinct_tags(t.paged_snapshots, t.flat_snapshots)
 
@@ -139,17 +136,17 @@ def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Rising, falling and flat technologies by their daily trend."""
-    return tr.demand_trends(_demand(Tables(spark, folder)))
+    return tr.demand_trends(stored_demand(Tables(spark, folder)))
 
 
 def demand_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Technology-days far from their usual demand."""
-    return tr.demand_anomalies(_demand(Tables(spark, folder)))
+    return tr.demand_anomalies(stored_demand(Tables(spark, folder)))
 
 
 def demand_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Technologies whose daily demand crosses the alert threshold."""
-    return tr.demand_alerts(_demand(Tables(spark, folder)))
+    return tr.demand_alerts(stored_demand(Tables(spark, folder)))
 
 
 def salary_significance(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +165,7 @@ def salary_significance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_feed_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Jobs listed on both boards under different ids, per day, company and title."""
+    """Pairs of postings, one per board, that are the same job under different ids, per day."""
     return tr.cross_feed_duplicates(_staged(Tables(spark, folder), ["company_name", "title"]))
 
 

@@ -1,7 +1,8 @@
 """Tag, matching, demand and dashboard jobs over the snapshot histories of a table folder.
 
 Each function takes a session and the folder holding the tables and returns a lazy
-DataFrame; nothing is collected on the Spark driver.
+DataFrame; nothing is collected on the Spark driver. Reports that compare days first store
+the demand table in the shared work folder.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from skillpulse.operators import matching as mt
 from skillpulse.operators import reports as rp
 from skillpulse.operators import staging as st
 from skillpulse.operators import tags as tg
+from skillpulse.plans.history_jobs import stage_table
 from skillpulse.plans.inputs import Tables
+from skillpulse.session import new_run_dir
 
 
 def _stacked(t: Tables) -> DataFrame:
@@ -25,6 +28,11 @@ def _demand(t: Tables) -> DataFrame:
     return dm.demand_from_histories(t.paged_snapshots, t.flat_snapshots, t.tech_keywords)
 
 
+def stored_demand(t: Tables) -> DataFrame:
+    """The demand table, computed once and stored, for reports that read it several times."""
+    return stage_table(t.spark, _demand(t), new_run_dir(t.spark, "demand"))
+
+
 def stage_paged(spark: SparkSession, folder: str) -> DataFrame:
     """Typed staging columns of the paged feed's current rows."""
     return st.stage_paged(Tables(spark, folder).paged_snapshots)
@@ -140,7 +148,7 @@ def daily_tech_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_change(spark: SparkSession, folder: str) -> DataFrame:
     """Day-over-day change per technology."""
-    return rp.demand_change(_demand(Tables(spark, folder)))
+    return rp.demand_change(stored_demand(Tables(spark, folder)))
 
 
 def weekly_tech_demand(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,10 +98,12 @@ class IngestBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = self.store
-        batch.write.mode("overwrite").parquet(f"{store.landed}/batch_id={batch_id}")
+        # Landed rows are stored by day, so a later batch reads only the days it touches.
+        (batch.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("snapshot_date").parquet(f"{store.landed}/batch_id={batch_id}"))
         days_path = f"{store.root}/_batches/days-{batch_id}"
         days = hj.stage_table(spark, batch.select("snapshot_date").distinct(), days_path)
-        landed = spark.read.schema(LANDED).parquet(store.landed).join(days, "snapshot_date", "left_semi")
+        landed = spark.read.schema(LANDED).parquet(store.landed).join(F.broadcast(days), "snapshot_date", "left_semi")
         run, at = hj.load_stamp(f"stream-batch-{batch_id}")
 
         pages = as_pages(landed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import json
 import tempfile
 
@@ -10,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillpulse.operators import quality as qa
+from skillpulse.operators.history import posting_changes
+from skillpulse.operators.staging import stage_paged
 from skillpulse.plans import history_jobs as hj
 from skillpulse.plans import history_queries as hq
 from skillpulse.plans.inputs import Tables
@@ -96,6 +99,24 @@ def test_posting_changes(spark, scale):
     assert got == expected
 
 
+def test_changes_compare_numbers_exactly(spark):
+    # Made-up payloads of one posting on four days.
+    payloads = ['{"a": 9007199254740992, "b": 1, "c": [1.5, 100]}', '{"a": 9007199254740993, "b": 1.0, "c": [1.50, 1e2]}',
+                '{"b": 10e-1, "a": 9007199254740993, "c": [15e-1, 100.0]}', '{"a": 9007199254740993, "b": 1, "c": [100, 1.5]}']
+    rows = [(i, "s", "x", dt.date(2024, 1, i + 1), dt.datetime(2024, 1, 1), None, p) for i, p in enumerate(payloads)]
+    found = posting_changes(spark.createDataFrame(rows, RAW_SNAPSHOTS)).collect()
+    assert {r.snapshot_date.day: r.changed_fields for r in found} == {2: ["a"], 4: ["c"]}
+
+
+def test_staged_salaries_keep_all_digits(spark):
+    # Made-up payloads; the second has a salary that is no number.
+    payloads = ['{"title": "t", "min_salary": 12345678901234567.89, "max_salary": 5e4}', '{"min_salary": "much", "max_salary": null, "title": "u"}']
+    rows = [(i, "s", str(i), dt.date(2024, 1, 1), dt.datetime(2024, 1, 1), None, p) for i, p in enumerate(payloads)]
+    staged = stage_paged(spark.createDataFrame(rows, RAW_SNAPSHOTS), ["title", "min_salary", "max_salary"])
+    assert {r.title: (r.min_salary, r.max_salary) for r in staged.collect()} == {
+        "t": (decimal.Decimal("12345678901234567.89"), 50_000), "u": (None, None)}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_rejected_records(spark, scale):
     folder = data_dir(scale)

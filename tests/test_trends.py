@@ -58,3 +58,13 @@ def test_weekly_salaries(spark):
     found = sorted(tuple(r) for r in tr.salary_trends(staged, words).collect())
     assert found == [(DAYS[0], "Python", "languages", "", "year", 2, statistics.median([30, 20]), None),
                      (DAYS[7], "Python", "languages", "", "year", 1, 40.0, 15.0)]
+
+
+def test_one_job_on_both_boards_is_a_pair(spark):
+    rows = [("summitboard", "p1", DAYS[0], "Acme  Inc", "Data Engineer"), ("summitboard", "p2", DAYS[0], "ACME Inc", "data engineer"),
+            ("tidelist", "f1", DAYS[0], " acme inc ", "Data  Engineer"), ("tidelist", "f2", DAYS[1], "Acme Inc", "Data Engineer"),
+            # One id on both boards counts once without this report.
+            ("summitboard", "both", DAYS[0], "Bolt", "Cook"), ("tidelist", "both", DAYS[0], "Bolt", "Cook"),
+            ("summitboard", "p3", DAYS[0], None, "Cook"), ("tidelist", "f3", DAYS[0], None, "Cook")]
+    staged = spark.createDataFrame(rows, "source string, source_job_id string, snapshot_date date, company_name string, title string")
+    assert [tuple(r) for r in tr.cross_feed_duplicates(staged).collect()] == [(DAYS[0], "acme inc", "data engineer", "p1", "f1")]
