@@ -55,10 +55,16 @@ def paged_batch_from(pages: DataFrame, outcomes: DataFrame, run_id: str | None =
                  F.col("element_index").cast("bigint").alias("sub")).alias("_order"))
 
 
-def flat_raw_rows(dumps: DataFrame, run_id: str | None = None, loaded_at: Column | None = None) -> DataFrame:
-    """Raw history rows of the valid flat-feed records, with dump_id and element_index kept."""
-    elements = with_flat_fields(flat_elements(dumps, records_only=True))
-    valid = elements.where(flat_valid())
+def flat_raw_rows(dumps: DataFrame, run_id: str | None = None, loaded_at: Column | None = None,
+                  checked: DataFrame | None = None) -> DataFrame:
+    """Raw history rows of the valid flat-feed records, with dump_id and element_index kept.
+
+    ``checked`` holds the records of ``dumps`` where they have been judged already.
+    """
+    if checked is None:
+        valid = with_flat_fields(flat_elements(dumps, records_only=True)).where(flat_valid())
+    else:
+        valid = with_flat_fields(checked.where("valid"))
     run, at = _stamp(run_id, loaded_at)
     payload = to_payload(F.struct(*flat_model_columns()))
     return valid.select(
@@ -77,9 +83,10 @@ def to_raw_rows(dumps: DataFrame, run_id: str | None = None) -> DataFrame:
         "dump_id", "element_index", "source", "source_job_id", "snapshot_date", "run_id", "payload")
 
 
-def flat_batch(dumps: DataFrame, run_id: str | None = None, loaded_at: Column | None = None) -> DataFrame:
+def flat_batch(dumps: DataFrame, run_id: str | None = None, loaded_at: Column | None = None,
+               checked: DataFrame | None = None) -> DataFrame:
     """Raw history rows of valid flat-feed records with ``load_id`` (the dump_id) and ``_order``."""
-    rows = flat_raw_rows(dumps, run_id, loaded_at)
+    rows = flat_raw_rows(dumps, run_id, loaded_at, checked)
     return rows.select(*HISTORY_COLUMNS, F.col("dump_id").alias("load_id"), "_order")
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillpulse.functions.json import field, is_json
-from skillpulse.operators.validate import checked_paged_records, record_id_text, with_flat_validity
+from skillpulse.operators.validate import checked_flat_records, checked_paged_records, record_id_text
 from skillpulse.schemas import FLAT_SOURCE, PAGED_SOURCE
-from skillpulse.sources.feeds import flat_elements
 
 
 def check_not_null(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
@@ -73,18 +72,21 @@ def _bad_bodies(df: DataFrame, source: str, file_id: str) -> DataFrame:
         F.lit("body").alias("reason"), F.col("body").alias("raw_text"))
 
 
-def paged_rejects(pages: DataFrame) -> DataFrame:
-    """Unreadable paged-feed bodies and invalid records of any page, with their raw text."""
-    records = checked_paged_records(pages).where(~F.col("valid")).select(
+def paged_rejects(pages: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Unreadable paged-feed bodies and invalid records of any page, with their raw text.
+
+    ``checked`` holds the pages' records where they have been judged already.
+    """
+    records = (checked_paged_records(pages) if checked is None else checked).where(~F.col("valid")).select(
         F.lit(PAGED_SOURCE).alias("source"), F.col("page_id").alias("file_id"), "snapshot_date",
         "element_index", record_id_text(field(F.col("rec"), "guid")).alias("record_id"),
         F.lit("record").alias("reason"), F.to_json("rec").alias("raw_text"))
     return _bad_bodies(pages, PAGED_SOURCE, "page_id").unionByName(records)
 
 
-def flat_rejects(dumps: DataFrame) -> DataFrame:
-    """Unreadable flat-feed bodies and invalid records, with their raw text."""
-    records = with_flat_validity(flat_elements(dumps, records_only=True)).where(~F.col("valid")).select(
+def flat_rejects(dumps: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Unreadable flat-feed bodies and invalid records, with their raw text; ``checked`` as above."""
+    records = (checked_flat_records(dumps) if checked is None else checked).where(~F.col("valid")).select(
         F.lit(FLAT_SOURCE).alias("source"), F.col("dump_id").alias("file_id"), "snapshot_date",
         "element_index", record_id_text(field(F.col("rec"), "id")).alias("record_id"),
         F.lit("record").alias("reason"), F.to_json("rec").alias("raw_text"))

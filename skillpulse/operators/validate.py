@@ -19,7 +19,7 @@ from skillpulse.operators.normalize import (FLAT_DEFAULT_EMPTY, FLAT_TEXT, PAGED
                                             PAGED_OPTIONAL_TEXT, PAGED_REQUIRED_TEXT, PAGED_SALARIES,
                                             PAGED_TEXT_LISTS, with_flat_fields, with_paged_fields)
 from skillpulse.functions.numbers import text_to_double
-from skillpulse.sources.feeds import assemble_fetches, paged_records, taken_pages
+from skillpulse.sources.feeds import assemble_fetches, flat_elements, paged_records, taken_pages
 
 
 def _all(checks: list[Column]) -> Column:
@@ -84,6 +84,11 @@ def checked_paged_records(pages: DataFrame) -> DataFrame:
     return with_paged_validity(paged_records(pages))
 
 
+def checked_flat_records(dumps: DataFrame) -> DataFrame:
+    """Every flat-feed record with its validity."""
+    return with_flat_validity(flat_elements(dumps, records_only=True))
+
+
 def fetch_outcomes(pages: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Per fetch: the assembly, the records in taken pages, the invalid ones, and passed."""
     assembled = assemble_fetches(pages)

@@ -9,8 +9,8 @@ Stored tables live under one root folder in the shared work area:
 - ``demand``: the demand table, partitioned by snapshot_date;
 - ``paged_load_stats``, ``flat_load_stats``: inserted, updated and total rows per load;
 - ``quarantine``: unreadable bodies and invalid records with their raw text;
-- ``_batches``: each load's batch, written once so that its counts and its merge read the
-  same rows and the merge never re-parses the landed bodies.
+- ``_batches``: each load's judged records and its batch, written once so that counts, merge
+  and quarantine read the same rows and never parse the landed records again.
 
 A load rewrites only the day partitions its rows touch.
 """
@@ -30,7 +30,7 @@ from skillpulse.operators import loading as ld
 from skillpulse.operators.demand import demand_from_histories
 from skillpulse.operators.history import current_snapshots
 from skillpulse.operators.quality import flat_rejects, paged_rejects
-from skillpulse.operators.validate import fetch_outcomes
+from skillpulse.operators.validate import checked_flat_records, checked_paged_records, fetch_outcomes
 from skillpulse.schemas import DEMAND, HISTORY, HISTORY_COLUMNS
 from skillpulse.sources import history_store as hs
 
@@ -137,11 +137,12 @@ def ingest_paged(spark: SparkSession, pages: DataFrame, existing_raw: DataFrame,
     load-stat row reports passed = false and its rejects go to the quarantine.
     """
     run, at = load_stamp(run_id)
-    outcomes = stage_table(spark, fetch_outcomes(pages), store.batch("paged-outcomes"))
-    batch = stage_table(spark, ld.paged_batch_from(pages, outcomes, run, at), store.batch("paged"))
+    records = stage_table(spark, checked_paged_records(pages), store.batch("paged-records"))
+    outcomes = stage_table(spark, fetch_outcomes(pages, records), store.batch("paged-outcomes"))
+    batch = stage_table(spark, ld.paged_batch_from(pages, outcomes, run, at, records), store.batch("paged"))
     loads = outcomes.select(F.col("fetch_id").alias("load_id"), "snapshot_date", "passed",
                             F.lit(run).alias("run_id"))
-    hs.append_table(paged_rejects(pages), store.quarantine)
+    hs.append_table(paged_rejects(pages, records), store.quarantine)
     return apply_batch(spark, batch, loads, existing_raw, store, store.paged_history, store.paged_stats)
 
 
@@ -149,9 +150,10 @@ def ingest_flat(spark: SparkSession, dumps: DataFrame, existing_raw: DataFrame,
                 run_id: str | None = None) -> LoadResult:
     """Load landed flat-feed responses: skip and quarantine invalid records, upsert the rest."""
     run, at = load_stamp(run_id)
-    batch = stage_table(spark, ld.flat_batch(dumps, run, at), store.batch("flat"))
+    records = stage_table(spark, checked_flat_records(dumps), store.batch("flat-records"))
+    batch = stage_table(spark, ld.flat_batch(dumps, run, at, records), store.batch("flat"))
     loads = dumps.select(F.col("dump_id").alias("load_id"), "snapshot_date", F.lit(run).alias("run_id"))
-    hs.append_table(flat_rejects(dumps).unionByName(not_array_bodies(dumps)), store.quarantine)
+    hs.append_table(flat_rejects(dumps, records).unionByName(not_array_bodies(dumps)), store.quarantine)
     return apply_batch(spark, batch, loads, existing_raw, store, store.flat_history, store.flat_stats)
 
 
