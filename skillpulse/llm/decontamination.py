@@ -5,8 +5,8 @@ randomised singular value decomposition gives a latent space in which passages w
 choice of words are close. Close passages are only candidates: a longest common subsequence
 of words and a check of the item's ending, where its answer stands, decide.
 
-Words outside the benchmark's vocabulary have no part in any match and are left out. Words
-that are in a tenth of all passages weigh nothing.
+Words outside the benchmark's vocabulary have no part in any match and are left out. Common
+words weigh little but never nothing, as a leak with very many copies makes its words common.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from skillpulse.llm.text_arrays import span_hashes, text_slices, word_spans
 
 #: A document's passage is two neighbouring steps, so any step-long piece of an item is in one.
 STEP = 32
-COMMON_WORD = 0.1
 #: Benchmark items that are searched for in one pass over the documents.
 ITEMS_PER_PASS = 500
 MIN_COSINE = 0.5
@@ -104,7 +103,7 @@ def _weigh_words(benchmark: Benchmark, df: DataFrame, text: str) -> None:
     counts = {r.word: r.n for r in found}
     seen = np.array([counts.get(i, 0) for i in range(len(benchmark.words))], np.float64)
     total = counts.get(-1, 0) + 1
-    benchmark.weights = np.where(seen > COMMON_WORD * total, 0, np.log(total / (seen + 1)).clip(0)).astype(np.float32)
+    benchmark.weights = np.log1p(total / (seen + 1)).astype(np.float32)
 
 
 def _summed(vectors: np.ndarray, index: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -137,7 +136,7 @@ def _runs(values: np.ndarray) -> np.ndarray:
 
 
 def _passage_rows(step: np.ndarray, word: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The steps that have weighted words, and the sums of those words' vectors."""
+    """The steps that have words of the vocabulary, and the sums of those words' vectors."""
     begins = _runs(step)
     return step[begins], _summed(vectors, word, begins)
 
@@ -163,8 +162,7 @@ def _fit_axes(benchmark: Benchmark, df: DataFrame, text: str) -> None:
             for data, offsets in text_slices(batch.column(0)):
                 hashes, first = _hashed_words(data, offsets)
                 at, word = benchmark.places(hashes)
-                used = benchmark.weights[word] > 0
-                at, word, step = at[used], word[used], _steps(first)[0]
+                step = _steps(first)[0]
                 steps, sums = _passage_rows(step[at], word, weighted)
                 row, order = np.searchsorted(steps, step[at]), np.argsort(word, kind="stable")
                 begins = _runs(word[order])
@@ -225,8 +223,7 @@ def _leaks(texts: pa.Array, shared: Broadcast) -> pa.Array:
         hashes, first = _hashed_words(data, offsets)
         step, begins = _steps(first)
         at, word = benchmark.places(hashes)
-        used = benchmark.weights[word] > 0
-        steps, sums = _passage_rows(step[at[used]], word[used], benchmark.axes)
+        steps, sums = _passage_rows(step[at], word, benchmark.axes)
         row_of_step = np.searchsorted(begins, steps, "right") - 1
         found = [set() for _ in range(len(offsets) - 1)]
         for low in range(0, len(steps), 8_192):
