@@ -20,7 +20,8 @@ PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f
 MIN_VALUE = 6
 #: A value under more owners than this counts as a copied example.
 MAX_OWNERS = 3
-MIN_DISTINCT_CHARACTERS = 8
+#: Values that stand for a secret: one repeated character, or a word for a missing value.
+STAND_IN = r"^(?:AKIA)?(.)\1*$|^(?i:example|placeholder|change[_-]?me|redacted|undefined)$"
 PLACEHOLDER = "[secret]"
 
 _TEXT_KEY = ["text_hash", "text_bytes"]
@@ -58,11 +59,10 @@ def value_ownership(candidates: DataFrame) -> DataFrame:
 
 
 def live_spans(candidates: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
-    """Per distinct text, the places of values that look live: varied and under few owners."""
+    """Per distinct text, the places of values that look live: no stand-ins, and under few owners."""
     texts = candidates.where(F.size("candidates") > 0).dropDuplicates(_TEXT_KEY)
     spans = texts.select(*_TEXT_KEY, F.explode("candidates").alias("span"))
-    varied = F.size(F.array_distinct(F.split("span.secret", ""))) >= MIN_DISTINCT_CHARACTERS
-    spans = spans.where(varied).withColumn("secret_hash", F.sha2("span.secret", 256))
+    spans = spans.where(~F.col("span.secret").rlike(STAND_IN)).withColumn("secret_hash", F.sha2("span.secret", 256))
     few = value_ownership(candidates).where(F.col("owners") <= max_owners)
     # The value is the end of its match, but for a closing quote that the match leaves out.
     place = F.struct((F.col("span.end") - F.length("span.secret")).alias("start"), F.col("span.end").alias("end"), F.lit("live").alias("kind"))
