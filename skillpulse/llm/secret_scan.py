@@ -1,7 +1,8 @@
 """Find secrets in texts and tell live credentials from widely copied examples.
 
 A credential in a real leak belongs to one owner, or to the few that copied the leak. The
-same value under many owners is an example from documentation or a template. So every
+same value under many owners, or in very many repositories of one, is an example from
+documentation or a template. So every
 candidate's hash is counted over distinct repositories and owners of the whole corpus.
 """
 
@@ -20,6 +21,8 @@ PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f
 MIN_VALUE = 6
 #: A value under more owners than this counts as a copied example.
 MAX_OWNERS = 3
+#: So does a value in more repositories than this, even if they all have one owner.
+MAX_REPOSITORIES = 100
 #: Values that stand for a secret: one repeated character, or a word for a missing value.
 STAND_IN = r"^(?:AKIA)?(.)\1*$|^(?i:example|placeholder|change[_-]?me|redacted|undefined)$"
 PLACEHOLDER = "[secret]"
@@ -58,14 +61,17 @@ def value_ownership(candidates: DataFrame) -> DataFrame:
     return by_owner.groupBy("secret_hash").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
 
 
-def live_spans(candidates: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
-    """Per distinct text, the places of values that look live: no stand-ins, and under few owners."""
+def live_spans(candidates: DataFrame, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
+    """Per distinct text, the places of values that look live: no stand-ins, and not widely copied.
+
+    Each place comes with the numbers of repositories and owners that have its value.
+    """
     texts = candidates.where(F.size("candidates") > 0).dropDuplicates(_TEXT_KEY)
     spans = texts.select(*_TEXT_KEY, F.explode("candidates").alias("span"))
     spans = spans.where(~F.col("span.secret").rlike(STAND_IN)).withColumn("secret_hash", F.sha2("span.secret", 256))
-    few = value_ownership(candidates).where(F.col("owners") <= max_owners)
+    few = value_ownership(candidates).where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
     # The value is the end of its match, but for a closing quote that the match leaves out.
-    place = F.struct((F.col("span.end") - F.length("span.secret")).alias("start"), F.col("span.end").alias("end"), F.lit("live").alias("kind"))
+    place = F.struct((F.col("span.end") - F.length("span.secret")).alias("start"), F.col("span.end").alias("end"), F.lit("live").alias("kind"), "repositories", "owners")
     return spans.join(few, "secret_hash").groupBy(*_TEXT_KEY).agg(F.array_sort(F.collect_set(place)).alias("live"))
 
 
