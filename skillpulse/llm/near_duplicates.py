@@ -103,8 +103,11 @@ def _similar_in_block(rows: pd.DataFrame) -> pd.DataFrame:
         has = np.zeros((len(rows), 4096), np.float32)
         has[owner[own], column[own] - low] = 1
         common += has @ has.T
-    # Short hashes of one document may coincide, hence the slack; full sets decide later.
-    close = 100 * (common + 2) >= SIMILARITY * (sizes[:, None] + sizes[None, :] - common - 2)
+    # Short hashes of one document may coincide. Two documents have at most so many more shingles
+    # in common as either one loses by that; full sets decide later.
+    lost = sizes - np.array([len(np.unique(s)) for s in rows["short"]])
+    common = common + np.minimum(lost[:, None], lost[None, :])
+    close = 100 * common >= SIMILARITY * (sizes[:, None] + sizes[None, :] - common)
     a, b = np.nonzero(np.triu(close & (parts[:, None] != parts[None, :]), 1))
     nodes = rows["node"].to_numpy()
     return pd.DataFrame({"a": nodes[a], "b": nodes[b]})
