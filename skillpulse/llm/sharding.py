@@ -7,6 +7,7 @@ out at random by those numbers, the rows are exchanged, and each shard is permut
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -19,30 +20,49 @@ from skillpulse.session import new_run_dir
 
 #: A shard is permuted in random blocks of about this many rows, so that no task holds a shard.
 BLOCK_ROWS = 4_000
-#: The random draw handles up to a billion rows at once; more are dealt in runs of partitions.
-RUN_ROWS = 900_000_000
+#: numpy draws from fewer than a billion rows at once.
+NUMPY_ROWS = 1_000_000_000
+
+
+def hypergeometric(random: np.random.Generator, good: int, bad: int, sample: int) -> int:
+    """How many of ``sample`` rows drawn from ``good + bad`` are good ones, for numbers of any size.
+
+    The chances are summed up to ten standard deviations around the likeliest number.
+    """
+    rows = good + bad
+    mode = (good + 1) * (sample + 1) // (rows + 2)
+    reach = 50 + int(10 * math.sqrt(sample * (good / rows) * (bad / rows) * (rows - sample) / max(1, rows - 1))) if rows else 0
+    low = max(0, sample - bad, mode - reach)
+    k = np.arange(low, min(good, sample, mode + reach))
+    steps = np.log(good - k) + np.log(sample - k) - np.log(k + 1) - np.log(bad - sample + k + 1)
+    chances = np.append(0.0, np.cumsum(steps))
+    sums = np.cumsum(np.exp(chances - chances.max()))
+    return low + int(np.searchsorted(sums, random.random() * sums[-1], "right"))
+
+
+def _drawn(random: np.random.Generator, left: np.ndarray, rows: int) -> np.ndarray:
+    """How many of each shard's free places ``rows`` rows take when they choose at random."""
+    rest = int(left.sum())
+    if rest < NUMPY_ROWS:
+        return random.multivariate_hypergeometric(left, rows, method="marginals")
+    taken = np.zeros_like(left)
+    for shard, places in enumerate(left.tolist()):
+        rest -= places
+        taken[shard] = hypergeometric(random, places, rest, rows)
+        rows -= int(taken[shard])
+    return taken
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each partition sends to each shard; shard sizes differ by one at most.
 
-    It has partitions times shards entries. Beyond ``RUN_ROWS``, every run of partitions fills
-    the shards evenly by itself.
+    It has partitions times shards entries.
     """
-    random, matrix, given = np.random.default_rng(seed), np.zeros((len(rows), shards), np.int64), 0
-    at = 0
-    while at < len(rows):
-        end, total = at, 0
-        while end < len(rows) and (end == at or total + rows[end] <= RUN_ROWS):
-            total, end = total + rows[end], end + 1
-        # The shards that get one row more follow on from those of the run before.
-        left = np.full(shards, total // shards)
-        left[(given + np.arange(total % shards)) % shards] += 1
-        given += total
-        for part in range(at, end):
-            matrix[part] = random.multivariate_hypergeometric(left, rows[part], method="marginals")
-            left -= matrix[part]
-        at = end
+    random, matrix, total = np.random.default_rng(seed), np.zeros((len(rows), shards), np.int64), sum(rows)
+    left = total // shards + (np.arange(shards) < total % shards)
+    for part, n in enumerate(rows):
+        matrix[part] = _drawn(random, left, n)
+        left -= matrix[part]
     return matrix
 
 
