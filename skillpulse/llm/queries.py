@@ -16,6 +16,7 @@ from skillpulse.llm.storage import use_small_batches
 from skillpulse.llm.token_files import build_index, find_documents, read_token_ids, shard_starts, write_token_files
 from skillpulse.llm.vector_search import top_matches
 from skillpulse.llm.warc import normalize_archives, read_archives, write_archives
+from skillpulse.llm.whitening import whitened_components
 from skillpulse.sources.tables import read_table
 
 
@@ -95,3 +96,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
     benchmark = corpus_table(spark, sf_dir, "benchmark").select("item_id", "text")
     return documents.select("doc_id", leaked_items(documents, "text", benchmark).alias("items")).select("doc_id", F.explode("items").alias("item_id"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitened_components(corpus_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
