@@ -12,46 +12,74 @@ import numpy as np
 
 from skillpulse.llm.text_arrays import span_hashes
 
+#: A worker's table starts anew when its chunks and their ids take this many bytes.
+TABLE_BYTES = 96 << 20
+
 
 class ChunkTable:
-    """Ids by chunk, filled as new chunks appear; beyond ``most`` chunks it starts anew."""
+    """Ids by chunk, filled as new chunks appear. Chunks are found by hash and then compared."""
 
-    def __init__(self, tokenize: Callable[[list[str]], list[list[int]]], most: int = 1_500_000):
+    def __init__(self, tokenize: Callable[[list[str]], list[list[int]]], most: int = TABLE_BYTES):
         self.tokenize, self.most = tokenize, most
         self._clear()
 
     def _clear(self) -> None:
         self.keys = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
+        #: Per chunk: where its ids start, how many there are, where its text starts, and its length.
+        self.rows = np.zeros((4, 0), np.int64)
         self.ids = np.zeros(0, np.int32)
+        self.text = np.zeros(0, np.uint8)
 
-    def _learn(self, places: np.ndarray, keys: np.ndarray, chunks: list[str]) -> None:
-        """Add chunks, whose keys are sorted, before the given places of the sorted table."""
-        found = self.tokenize(chunks)
+    def _size(self) -> int:
+        return self.keys.nbytes + self.rows.nbytes + self.ids.nbytes + self.text.nbytes
+
+    def _tokenized(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks, and how many each has."""
+        found = self.tokenize([chunk.decode() for chunk in chunks])
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.ids) + np.cumsum(counts) - counts
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, counts.sum())])
+        return np.fromiter((i for ids in found for i in ids), np.int32, counts.sum()), counts
+
+    def _learn(self, places: np.ndarray, keys: np.ndarray, chunks: list[bytes]) -> None:
+        """Add chunks, whose keys are sorted, before the given places of the sorted table."""
+        ids, counts = self._tokenized(chunks)
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        rows = [len(self.ids) + np.cumsum(counts) - counts, counts, len(self.text) + np.cumsum(sizes) - sizes, sizes]
+        self.ids = np.concatenate([self.ids, ids])
+        self.text = np.concatenate([self.text, np.frombuffer(b"".join(chunks), np.uint8)])
         self.keys = np.insert(self.keys, places, keys)
-        self.starts = np.insert(self.starts, places, starts)
-        self.counts = np.insert(self.counts, places, counts)
+        self.rows = np.insert(self.rows, places, rows, axis=1)
+
+    def _strangers(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Chunks that only share their hash with the chunk in their slot."""
+        places = np.repeat(self.rows[2][slots] - starts, sizes)
+        places += np.arange(len(data))
+        same = self.text.take(places, mode="clip") == data
+        equal = self.rows[3][slots] == sizes
+        if not same.all():
+            equal &= np.logical_and.reduceat(same, starts)
+        return np.flatnonzero(~equal)
 
-    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the byte spans one after another, and the number of ids of each span."""
+    def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``data``, which is cut at ``starts`` (0 is the first), and the number of each chunk's ids."""
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        if len(self.keys) > self.most:
+        if self._size() > self.most:
             self._clear()
+        ends = np.append(starts[1:], len(data))
         distinct, sample, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, distinct)
         new = np.ones(len(distinct), bool)
         inside = at < len(self.keys)
         new[inside] = self.keys[at[inside]] != distinct[inside]
         if new.any():
-            raw = data.tobytes()
-            self._learn(at[new], distinct[new], [raw[s:e].decode() for s, e in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())])
+            self._learn(at[new], distinct[new], [data[s:e].tobytes() for s, e in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())])
             at = np.searchsorted(self.keys, distinct)
-        slots = at[inverse]
-        counts = self.counts[slots]
-        places = np.repeat(self.starts[slots] - (np.cumsum(counts) - counts), counts)
-        return self.ids[places + np.arange(len(places))], counts
+        slots, ids = at[inverse], self.ids
+        begins, counts = self.rows[0][slots], self.rows[1][slots]
+        strangers = self._strangers(data, starts, ends - starts, slots)
+        if len(strangers):
+            own, sizes = self._tokenized([data[starts[i]:ends[i]].tobytes() for i in strangers])
+            begins[strangers], counts[strangers] = len(ids) + np.cumsum(sizes) - sizes, sizes
+            ids = np.concatenate([ids, own])
+        places = np.repeat(begins - (np.cumsum(counts) - counts), counts)
+        return ids[places + np.arange(len(places))], counts

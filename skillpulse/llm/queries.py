@@ -13,6 +13,7 @@ from skillpulse.llm.secret_scan import secret_report
 from skillpulse.llm.sentence_pieces import decode_pieces, encode_pieces
 from skillpulse.llm.sharding import with_slots, write_shards
 from skillpulse.llm.storage import use_small_batches
+from skillpulse.llm.token_alignment import align_tokens
 from skillpulse.llm.token_files import build_index, find_documents, read_token_ids, shard_starts, write_token_files
 from skillpulse.llm.vector_search import top_matches
 from skillpulse.llm.warc import normalize_archives, read_archives, write_archives
@@ -101,3 +102,10 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four leading whitened components of every embedding."""
     return whitened_components(corpus_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in each document."""
+    found = align_tokens(corpus_table(spark, sf_dir, "documents"), "doc_id", "text")
+    groups = F.when(F.col("aligned") == "", "").otherwise(F.sha2("aligned", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))

@@ -50,25 +50,28 @@ def _chunk_table(model: str) -> ChunkTable:
     return ChunkTable(tokenize)
 
 
-def _encode(texts: pa.Array, model: str) -> pa.Array:
+def piece_ids(texts: pa.Array, model: str, with_end: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' ids, each text's followed by the end id if wanted, and how many each text has."""
     table, end_id = _chunk_table(model), _processor(model).eos_id()
     texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), MARK, " ")
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     texts = pc.if_else(pc.equal(texts, nothing), texts, pc.binary_join_element_wise(space, texts, nothing))
-    parts, sizes = [], []
+    parts, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for data, offsets in text_slices(texts):
         opens = data == 32
         opens[1:] &= data[:-1] != 32
         opens[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
         starts = np.flatnonzero(opens)
-        first = np.searchsorted(starts, offsets)
-        ids, counts = table.encode(data, starts, np.append(starts[1:], len(data)))
-        ends = np.append(0, np.cumsum(counts))[first[1:]]
-        parts.append(np.insert(ids, ends, end_id))
-        sizes.append(np.diff(ends, prepend=0) + 1)
-    ids = np.concatenate([np.zeros(0, np.int32), *parts])
-    offsets = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes])))
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
+        ids, counts = table.encode(data, starts)
+        ends = np.append(0, np.cumsum(counts))[np.searchsorted(starts, offsets[1:])]
+        parts.append(np.insert(ids, ends, end_id) if with_end else ids)
+        sizes.append(np.diff(ends, prepend=0) + with_end)
+    return np.concatenate(parts), np.concatenate(sizes)
+
+
+def _encode(texts: pa.Array, model: str) -> pa.Array:
+    ids, sizes = piece_ids(texts, model)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(ids.astype(np.int32)))
 
 
 def _decode(ids: pa.Array, model: str) -> pa.Array:

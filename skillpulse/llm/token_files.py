@@ -40,37 +40,41 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[ChunkTable, int]:
+@lru_cache(maxsize=2)
+def _tokenizer(path: str, special: bool) -> tuple[ChunkTable, np.ndarray, int]:
+    """The chunk table, the first bytes of characters before which texts stay whole, and an id's width."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special
+    joined = _MAYBE_SPACE.copy()
+    joined[[token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]] = True
 
     def tokenize(chunks: list[str]) -> list[list[int]]:
         return [found.ids for found in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    return ChunkTable(tokenize), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    return ChunkTable(tokenize), joined, 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
 
-def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' ids with an end id after each text, and the number of ids of each text.
+def token_ids(texts: pa.Array, path: str, with_end: bool = True, special: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' ids, each text's followed by an end id if wanted, and how many each text has.
 
     A byte-level tokenizer of this kind starts a new token at a space before a visible
-    character, so texts are cut there.
+    character, so texts are cut there. White space before a special token belongs to the text
+    before it. With ``special`` off, the strings of special tokens are ordinary text.
     """
-    table, parts, sizes = _tokenizer(path)[0], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    (table, joined, _), parts, sizes = _tokenizer(path, special), [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for data, offsets in text_slices(texts):
         opens = np.zeros(len(data), bool)
-        opens[:-1] = (data[:-1] == 32) & ~_MAYBE_SPACE[data[1:]]
-        opens[offsets[1:-1] - 1] = False
+        opens[:-1] = (data[:-1] == 32) & ~joined[data[1:]]
+        opens[offsets[1:-1][offsets[1:-1] > 0] - 1] = False
         opens[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
         starts = np.flatnonzero(opens)
-        ids, counts = table.encode(data, starts, np.append(starts[1:], len(data)))
-        ends = np.append(0, np.cumsum(counts))[np.searchsorted(starts, offsets)[1:]]
-        parts.append(np.insert(ids, ends, END_ID))
-        sizes.append(np.diff(ends, prepend=0) + 1)
+        ids, counts = table.encode(data, starts)
+        ends = np.append(0, np.cumsum(counts))[np.searchsorted(starts, offsets[1:])]
+        parts.append(np.insert(ids, ends, END_ID) if with_end else ids)
+        sizes.append(np.diff(ends, prepend=0) + with_end)
     return np.concatenate(parts), np.concatenate(sizes)
 
 
@@ -90,7 +94,7 @@ def write_token_files(df: DataFrame, key: str, text: str, tokenizer: str | None
                 ids, sizes = token_ids(texts, path)
                 keys = keys.to_pylist()
                 if out is None:
-                    width, address, low = _tokenizer(path)[1], new_file(folder, ".ids"), keys[0]
+                    width, address, low = _tokenizer(path, True)[2], new_file(folder, ".ids"), keys[0]
                     out = write_file(address)
                     out.write(b"IDS" + bytes([width]) + bytes(HEADER_BYTES - 4))
                 out.write(ids.astype(f"<u{width}").tobytes())
