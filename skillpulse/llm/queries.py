@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpulse.llm.decontamination import leaked_items
@@ -106,6 +106,8 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer line up in each document."""
-    found = align_tokens(corpus_table(spark, sf_dir, "documents"), "doc_id", "text")
-    groups = F.when(F.col("aligned") == "", "").otherwise(F.sha2("aligned", 256))
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    found = align_tokens(corpus_table(spark, sf_dir, "documents"), "doc_id", "text", report=digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("aligned").alias("groups_sha256"))
