@@ -13,7 +13,7 @@ import numpy as np
 from skillpulse.llm.text_arrays import span_hashes
 
 #: A worker's table starts anew when its chunks and their ids take this many bytes.
-TABLE_BYTES = 96 << 20
+TABLE_BYTES = 64 << 20
 
 
 class ChunkTable:

@@ -26,7 +26,7 @@ from skillpulse.llm.storage import stored
 from skillpulse.llm.token_files import default_tokenizer, token_ids
 
 #: Texts are aligned in blocks of about this many bytes, or of one longer text.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: A link is the first tokenizer's id times this, plus the second one's.
 SECOND = 1 << 32
 
