@@ -9,6 +9,7 @@ from skillpulse.llm.decontamination import leaked_items
 from skillpulse.llm.near_duplicates import near_duplicate_groups
 from skillpulse.llm.personal_data import personal_data_report
 from skillpulse.llm.quality_model import judge_quality
+from skillpulse.llm.quality_rules import judge_by_rules, learn_decision_list
 from skillpulse.llm.secret_scan import secret_report
 from skillpulse.llm.sentence_pieces import decode_pieces, encode_pieces
 from skillpulse.llm.sharding import with_slots, write_shards
@@ -111,3 +112,12 @@ def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     found = align_tokens(corpus_table(spark, sf_dir, "documents"), "doc_id", "text", report=digest)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("aligned").alias("groups_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's statistics, and whether fixed and learned rules keep it."""
+    documents = corpus_table(spark, sf_dir, "documents")
+    # A document is bad if reviewers found it poor or toxic, and good only if neither.
+    bad = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), True).when((F.col("quality") == 1) & (F.col("toxic") == 0), False)
+    rules = learn_decision_list(documents, corpus_table(spark, sf_dir, "labels").select("doc_id", bad.alias("bad")), "doc_id", "text")
+    return judge_by_rules(documents, rules, "doc_id", "text")
