@@ -2,17 +2,16 @@
 
 Stored tables live under one root folder in the shared work area:
 
-- ``paged_history``, ``flat_history``: the days that loads have changed, each day holding
-  all current rows per (source_job_id, snapshot_date) of that day, partitioned by
-  snapshot_date. Every other day is read from the base history the loads started from, so
-  a load writes only the days it touches and never copies the rest;
+- ``paged_history``, ``flat_history``: the days that loads have changed, in versions, each day
+  holding all current rows per (source_job_id, snapshot_date) of that day. Every other day is
+  read from the base history the loads started from, so a load writes only the days it
+  touches and never copies the rest;
+- ``paged_load_stats``, ``flat_load_stats``: inserted, updated and total rows per load, in the
+  same versions, so that rows and counts of a load take effect together or not at all;
 - ``demand``: the demand table, partitioned by snapshot_date;
-- ``paged_load_stats``, ``flat_load_stats``: inserted, updated and total rows per load;
 - ``quarantine``: unreadable bodies and invalid records with their raw text;
 - ``_batches``: each load's judged records and its batch, written once so that counts, merge
   and quarantine read the same rows and never parse the landed records again.
-
-A load rewrites only the day partitions its rows touch.
 """
 
 from __future__ import annotations
@@ -37,9 +36,14 @@ from skillpulse.sources import history_store as hs
 
 @dataclass(frozen=True)
 class Store:
-    """Paths of the stored tables under ``root``."""
+    """Paths of the stored tables under ``root``.
+
+    Loads of a named ``run`` build on the runs whose names sort before it, so a run can be
+    repeated. Without a name, every load builds on all others.
+    """
 
     root: str
+    run: str = ""
 
     @property
     def paged_history(self) -> str:
@@ -83,12 +87,19 @@ def load_stamp(run_id: str | None = None) -> tuple[str, Column]:
     return run_id or str(uuid.uuid4()), F.lit(now).cast("timestamp")
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_history(spark: SparkSession, path: str, before: str | None = None) -> DataFrame:
     """The stored days of a history, with the history columns in their usual order."""
-    return hs.read_stored(spark, path, HISTORY, "source_job_id").select(*HISTORY_COLUMNS)
+    found = hs.versions(spark, path, before)
+    if not found:
+        return spark.createDataFrame([], HISTORY).select(*HISTORY_COLUMNS)
+    rows = hs.read_versions(spark, path, found, HISTORY)
+    # One row per stored day: bounded by the calendar, safe to broadcast.
+    latest = rows.join(F.broadcast(hs.latest_of_days(rows)), ["snapshot_date", "version"], "left_semi")
+    return latest.where("source_job_id IS NOT NULL").select(*HISTORY_COLUMNS)
 
 
-def history_view(spark: SparkSession, base_raw: DataFrame, path: str, days: DataFrame | None = None) -> DataFrame:
+def history_view(spark: SparkSession, base_raw: DataFrame, path: str, days: DataFrame | None = None,
+                 before: str | None = None) -> DataFrame:
     """Current history: stored days from ``path``, every other day from the base raw history.
 
     With ``days`` only those snapshot days are read. The day filter is applied to the raw
@@ -100,12 +111,19 @@ def history_view(spark: SparkSession, base_raw: DataFrame, path: str, days: Data
         days = F.broadcast(days)
         base_raw = base_raw.join(days, "snapshot_date", "left_semi")
     base = current_snapshots(base_raw).select(*HISTORY_COLUMNS)
-    if not hs.table_exists(spark, path):
+    found = hs.versions(spark, path, before)
+    if not found:
         return base
-    stored = read_history(spark, path)
+    stored = read_history(spark, path, before)
     if days is not None:
         stored = stored.join(days, "snapshot_date", "left_semi")
-    return base.join(F.broadcast(hs.stored_days(spark, path)), "snapshot_date", "left_anti").unionByName(stored)
+    written = hs.read_versions(spark, path, found, HISTORY).select("snapshot_date").distinct()
+    return base.join(F.broadcast(written), "snapshot_date", "left_anti").unionByName(stored)
+
+
+def read_load_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Counts of all loads that took effect, with the ``version`` that each belongs to."""
+    return spark.read.option("basePath", path).parquet(*(f"{path}/version={v}" for v in hs.versions(spark, path)))
 
 
 def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -116,17 +134,18 @@ def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def apply_batch(spark: SparkSession, batch: DataFrame, loads: DataFrame, base_raw: DataFrame,
                 store: Store, history_path: str, stats_path: str) -> LoadResult:
-    """Merge a staged batch into the history, rewriting the touched days only, then publish its counts.
+    """Merge a staged batch into the history, writing the touched days only.
 
-    The counts compare the batch with the history before the merge. They are set aside first
-    and join the load stats last, so a load that fails half-way reports nothing.
+    The counts compare the batch with the history before the merge. Both take effect together;
+    a load that fails half-way changes nothing.
     """
     days = batch.select("snapshot_date").distinct()
-    existing = history_view(spark, base_raw, history_path, days)
-    stats = stage_table(spark, ld.load_stats(existing, batch, loads), store.batch("stats"))
-    hs.overwrite_days(ld.upsert(existing, batch), history_path, days)
-    hs.append_table(stats, stats_path)
-    return LoadResult(spark.read.parquet(stats_path), days)
+    existing = history_view(spark, base_raw, history_path, days, store.run or None)
+    version = hs.new_version(spark, history_path, store.run)
+    hs.write_version(ld.load_stats(existing, batch, loads), stats_path, version)
+    hs.write_days(ld.upsert(existing, batch), history_path, version, days)
+    hs.commit(spark, history_path, version)
+    return LoadResult(read_load_stats(spark, stats_path), days)
 
 
 def ingest_paged(spark: SparkSession, pages: DataFrame, existing_raw: DataFrame, store: Store,
@@ -152,7 +171,8 @@ def ingest_flat(spark: SparkSession, dumps: DataFrame, existing_raw: DataFrame,
     run, at = load_stamp(run_id)
     records = stage_table(spark, checked_flat_records(dumps), store.batch("flat-records"))
     batch = stage_table(spark, ld.flat_batch(dumps, run, at, records), store.batch("flat"))
-    loads = dumps.select(F.col("dump_id").alias("load_id"), "snapshot_date", F.lit(run).alias("run_id"))
+    loads = dumps.select(F.col("dump_id").alias("load_id"), "snapshot_date", parse_array(F.col("body")).isNotNull().alias("passed"),
+                         F.lit(run).alias("run_id"))
     hs.append_table(flat_rejects(dumps, records).unionByName(not_array_bodies(dumps)), store.quarantine)
     return apply_batch(spark, batch, loads, existing_raw, store, store.flat_history, store.flat_stats)
 

@@ -10,7 +10,7 @@ what has landed and stops). Each micro-batch, in ``foreachBatch``:
    days, in landing order. Pages of one fetch that arrive in different batches are thus
    assembled together, a late row revises its own day, and the result does not depend on
    batch boundaries or restarts;
-3. writes its load counts and its rejected rows under its batch id;
+3. writes its load counts with that history, and its rejected rows under its batch id;
 4. optionally recomputes the demand of the touched days.
 
 No watermark is used: state lives in the stored tables, and a watermark would drop valid
@@ -31,6 +31,7 @@ from skillpulse.operators.quality import flat_rejects, paged_rejects
 from skillpulse.operators.validate import fetch_outcomes
 from skillpulse.plans import history_jobs as hj
 from skillpulse.schemas import BOARD_DUMPS, BOARD_PAGES, FLAT_SOURCE, HISTORY_COLUMNS, PAGED_SOURCE
+from skillpulse.sources import history_store as hs
 
 LANDED = T.StructType([
     T.StructField("feed", T.StringType()),
@@ -111,14 +112,12 @@ class IngestBatch:
         paged = hj.stage_table(spark, ld.paged_batch_from(pages, outcomes, run, at),
                            f"{store.root}/_batches/paged-{batch_id}")
         paged_loads = outcomes.select(F.col("fetch_id").alias("load_id"), "snapshot_date", "passed")
-        self._rebuild(spark, paged, paged_loads, self.base_paged, days, store.paged_history,
-                      f"{store.paged_stats}/batch_id={batch_id}")
+        self._rebuild(spark, paged, paged_loads, self.base_paged, days, store.paged_history, store.paged_stats)
 
         dumps = as_dumps(landed)
         flat = hj.stage_table(spark, ld.flat_batch(dumps, run, at), f"{store.root}/_batches/flat-{batch_id}")
         flat_loads = dumps.select(F.col("dump_id").alias("load_id"), "snapshot_date")
-        self._rebuild(spark, flat, flat_loads, self.base_flat, days, store.flat_history,
-                      f"{store.flat_stats}/batch_id={batch_id}")
+        self._rebuild(spark, flat, flat_loads, self.base_flat, days, store.flat_history, store.flat_stats)
 
         rejects = paged_rejects(as_pages(batch)).unionByName(flat_rejects(as_dumps(batch))) \
             .unionByName(hj.not_array_bodies(as_dumps(batch)))
@@ -132,8 +131,11 @@ class IngestBatch:
         # Distinct snapshot days of one micro-batch: bounded by the calendar, safe to broadcast.
         base = current_snapshots(base_raw.join(F.broadcast(days), "snapshot_date", "left_semi")) \
             .select(*HISTORY_COLUMNS)
-        ld.load_stats(base, loaded, loads).write.mode("overwrite").parquet(stats_path)
-        hj.hs.overwrite_days(ld.upsert(base, loaded), history_path, days)
+        # A batch that is redone writes a new version, which replaces what it wrote before.
+        version = hs.new_version(spark, history_path)
+        hs.write_version(ld.load_stats(base, loaded, loads), stats_path, version)
+        hs.write_days(ld.upsert(base, loaded), history_path, version, days)
+        hs.commit(spark, history_path, version)
 
 
 def run_ingest_stream(spark: SparkSession, pages: DataFrame, dumps: DataFrame, base_paged: DataFrame,
@@ -144,7 +146,7 @@ def run_ingest_stream(spark: SparkSession, pages: DataFrame, dumps: DataFrame, b
     ``stop_after_batches`` stops the query once that many batches have completed in this
     run, as an operator stopping the job would.
     """
-    if dictionary is not None and not hj.hs.table_exists(spark, store.demand):
+    if dictionary is not None and not hs.table_exists(spark, store.demand):
         hj.rebuild_from_store(spark, store, base_paged, base_flat, dictionary)
     handler = IngestBatch(store, base_paged, base_flat, dictionary)
     done = []
