@@ -24,11 +24,6 @@ def from_iso(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATETIME), full.try_cast(T.TimestampType()))
 
 
-def day_of(instant: Column) -> Column:
-    """UTC calendar day of an instant."""
-    return F.to_date(instant)
-
-
 def iso_week_start(day: Column) -> Column:
     """Monday of the ISO week holding ``day``."""
     return F.date_trunc("week", day).cast(T.DateType())

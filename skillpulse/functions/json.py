@@ -22,24 +22,46 @@ def parse_variant(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
-#: Accept what ``parse_variant`` accepts, and report unreadable text instead of dropping it.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_unread"}
+#: Accept what ``parse_variant`` accepts.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _whole(text: Column, kind: str, last: str) -> Column:
+    """The value of a JSON text of any length (a variant holds at most 128 MiB), NULL if it is not of this kind.
+
+    Spark's parsers stop after the first value and ignore what follows. So the text is read as the
+    first of two elements: anything behind it breaks the array, or gives it another length.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f",{last}]")), f"array<{kind}>", _STRICT)
+    return F.try_element_at(F.filter(F.array(both), lambda pair: F.size(pair) == 2), F.lit(1))
 
 
 def is_json(text: Column) -> Column:
-    """Whether a text of any length is JSON; a variant holds at most 128 MiB."""
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
-    return F.try_parse_json(text).isNotNull() | F.coalesce(F.size(alone) == 1, F.lit(False))
+    """Whether a text is one JSON value and nothing else."""
+    return _whole(text, "string", "0").isNotNull()
 
 
 def parse_array(text: Column) -> Column:
-    """The elements of a JSON array of any length, each as a variant; NULL for any other text."""
-    return F.from_json(text, "array<variant>", _STRICT)
+    """The elements of a JSON array, each as a variant; NULL for any other text."""
+    return _whole(text, "array<variant>", "[]")[0]
+
+
+def as_sent(values: Column, texts: Column) -> Column:
+    """Each element of an array as its own JSON text, with numbers spelled as sent.
+
+    ``texts`` are the same elements parsed as text, where strings have lost their quotes.
+    """
+    return F.zip_with(values, texts, lambda value, text: F.when(F.schema_of_variant(value).isin("STRING", "VOID"), F.to_json(value)).otherwise(text))
+
+
+def parse_texts(text: Column) -> Column:
+    """The elements of a JSON array as text (see ``as_sent``); NULL for any other text."""
+    return _whole(text, "array<string>", "[]")[0]
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """Some fields of a JSON object of any length; ``_unread`` holds a text that does not fit them."""
-    return F.from_json(text, f"{fields}, _unread string", _STRICT)
+    """Some fields (``name:type``) of a JSON object; NULL for any other text."""
+    return _whole(text, f"struct<{fields}>", "{}")[0]
 
 
 def field(value: Column, key: str) -> Column:
@@ -65,39 +87,11 @@ def json_kind(value: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
-def variant_text(value: Column) -> Column:
-    """The string of a JSON string value, else NULL."""
-    return F.when(json_kind(value) == "string", F.try_variant_get(value, "$", "string"))
-
-
 def variant_elements(value: Column) -> Column:
     """Elements of a JSON array as variants, else NULL."""
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def is_text_list(value: Column) -> Column:
-    """True when the value is an array whose elements are all strings."""
-    return F.coalesce(
-        (json_kind(value) == "array")
-        & F.forall(variant_elements(value), lambda e: F.coalesce(json_kind(e) == "string", F.lit(False))),
-        F.lit(False))
-
-
-def is_number_list(value: Column) -> Column:
-    """True when the value is an array whose elements are all numbers."""
-    return F.coalesce(
-        (json_kind(value) == "array")
-        & F.forall(variant_elements(value), lambda e: F.coalesce(json_kind(e) == "number", F.lit(False))),
-        F.lit(False))
-
-
-def numeric_value(value: Column) -> Column:
-    """A double from a JSON number or numeric text; NULL otherwise."""
-    kind = json_kind(value)
-    return (F.when(kind == "number", F.try_variant_get(value, "$", "double"))
-            .when(kind == "string", F.try_variant_get(value, "$", "string").try_cast(T.DoubleType())))
-
-
 def payload_struct(payload: Column | str, text_fields: list[str], array_fields: list[str],
                    salary_fields: tuple[str, ...] = ()) -> Column:
     """Parse a stored payload once into text, text-array and salary fields.

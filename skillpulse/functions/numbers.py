@@ -40,8 +40,8 @@ def whole_percent(part: Column, total: Column) -> Column:
 
 
 def to_numeric(text: Column) -> Column:
-    """Text to an exact decimal, as staging reads salaries."""
-    return to_decimal(text)
+    """Text to an exact decimal; text that is no number is an error."""
+    return F.when(text.isNotNull(), F.coalesce(to_decimal(text), F.raise_error(F.concat(F.lit("not a number: "), text)).cast(SALARY_DECIMAL)))
 
 
 def percent(part: Column, total: Column) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that make a keyword a LIKE pattern rather than a literal.
-LIKE_SPECIALS = r"[%_\\]"
+# Characters that make a keyword a pattern rather than a literal.
+WILDCARDS = "[%_]"
 
 
 def clean_tag(tag: Column) -> Column:
@@ -15,8 +15,8 @@ def clean_tag(tag: Column) -> Column:
 
 
 def is_pattern_keyword(keyword: Column) -> Column:
-    """True when the keyword holds a LIKE wildcard (% or _) or an escape."""
-    return keyword.rlike(LIKE_SPECIALS)
+    """True when the keyword holds a wildcard: % or _."""
+    return keyword.rlike(WILDCARDS)
 
 
 def keyword_hit(tag: Column, tag_lower: Column, keyword_lower: Column, pattern: Column,

@@ -101,6 +101,8 @@ def posting_changes(current: DataFrame) -> DataFrame:
 
 
 _DOUBLE = r"^(FLOAT|DOUBLE)$"
+# A string, which stays, or a whole number that is written with a fraction of 0.
+_WHOLE_DOUBLE = r'("(?:[^"\\]|\\.)*+")|(?<![0-9.])([0-9]++)\.0(?![0-9eE])'
 
 
 def _canonical_scalar(value):
@@ -112,7 +114,8 @@ def _canonical_scalar(value):
     double = F.try_variant_get(value, "$", "double")
     exact = double.try_cast("decimal(38,18)")
     plain = F.when(exact.cast("double") == double, F.regexp_replace(exact.cast("string"), r"\.?0+$", ""))
-    return F.when(F.schema_of_variant(value).rlike(_DOUBLE), F.coalesce(plain, double.cast("string"))).otherwise(F.to_json(value))
+    return F.when(F.schema_of_variant(value).rlike(_DOUBLE), F.coalesce(plain, double.cast("string"))).otherwise(
+        F.regexp_replace(F.to_json(value), _WHOLE_DOUBLE, "$1$2"))
 
 
 def _canonical_json(value):

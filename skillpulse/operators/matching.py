@@ -25,7 +25,8 @@ def prepared_dictionary(dictionary: DataFrame) -> DataFrame:
     return dictionary.select(
         *DICT_COLUMNS,
         F.lower("keyword").alias("_kw_lower"),
-        F.concat(F.lit("%"), F.col("keyword"), F.lit("%")).alias("_kw_pattern"),
+        # A backslash is plain text in a keyword, but an escape in a pattern.
+        F.concat(F.lit("%"), F.replace("keyword", F.lit("\\"), F.lit("\\\\")), F.lit("%")).alias("_kw_pattern"),
         is_pattern_keyword(F.col("keyword")).alias("_kw_is_pattern"))
 
 
@@ -37,7 +38,7 @@ def _credit_distinct_tags(tags: DataFrame, dictionary: DataFrame) -> DataFrame:
     alone has an empty part, which every tag contains.
     """
     kw = prepared_dictionary(dictionary)
-    longest = F.aggregate(F.split("_kw_lower", r"[%_\\\\]+"), F.lit(""), lambda best, part: F.when(F.length(part) > F.length(best), part).otherwise(best))
+    longest = F.aggregate(F.split("_kw_lower", "[%_]+"), F.lit(""), lambda best, part: F.when(F.length(part) > F.length(best), part).otherwise(best))
     kw = kw.withColumn("_part", F.when(F.col("_kw_is_pattern"), longest).otherwise(F.col("_kw_lower")))
     # The lengths that occur: no more than the longest keyword has characters.
     lengths = kw.where("_part IS NOT NULL").agg(F.collect_set(F.length("_part")).alias("n")).head().n

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skillpulse.operators import approx as ap
 from skillpulse.operators import demand as dm
+from skillpulse.operators import demand_sketches as sk
 from skillpulse.operators import dictionary_insights as di
 from skillpulse.operators import matching as mt
 from skillpulse.operators import postings as po
@@ -14,7 +15,9 @@ from skillpulse.operators import staging as st
 from skillpulse.operators import tags as tg
 from skillpulse.operators import trends as tr
 from skillpulse.plans.demand_reports import stored_demand
+from skillpulse.plans.history_jobs import stage_table
 from skillpulse.plans.inputs import Tables
+from skillpulse.session import new_run_dir
 
 SALARY_COLUMNS = ["source_job_id", "snapshot_date", "min_salary", "max_salary"]
 
@@ -199,3 +202,10 @@ def salary_trends(spark: SparkSession, folder: str) -> DataFrame:
     flat = st.stage_flat(t.flat_snapshots, columns).select("*", missing.alias("currency"), missing.alias("salary_period"))
     staged = po.with_feed(paged, flat, ["source_job_id", "snapshot_date", *columns, "currency", "salary_period"])
     return tr.salary_trends(staged, t.tech_keywords)
+
+
+def rolling_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct postings per technology in the 30 days up to each snapshot day, from stored sketches."""
+    t = Tables(spark, folder)
+    sketches = sk.daily_sketches(mt.all_mentions(dm.tag_rows(t.paged_snapshots, t.flat_snapshots), t.tech_keywords))
+    return sk.rolling_demand(stage_table(spark, sketches, new_run_dir(spark, "demand-sketches")))

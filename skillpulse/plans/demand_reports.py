@@ -1,8 +1,8 @@
 """Tag, matching, demand and dashboard jobs over the snapshot histories of a table folder.
 
 Each function takes a session and the folder holding the tables and returns a lazy
-DataFrame; nothing is collected on the Spark driver. Reports that compare days first store
-the demand table in the shared work folder.
+DataFrame; nothing is collected on the Spark driver. Reports about the latest day, or that
+compare days, first store the demand table in the shared work folder.
 """
 
 from __future__ import annotations
@@ -93,42 +93,42 @@ def demand_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Demand rows of the most recent snapshot day."""
-    return rp.latest_snapshot(_demand(Tables(spark, folder)))
+    return rp.latest_snapshot(stored_demand(Tables(spark, folder)))
 
 
 def latest_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The latest day's technologies by postings, ``other`` included."""
-    return rp.latest_ranking(_demand(Tables(spark, folder)))
+    return rp.latest_ranking(stored_demand(Tables(spark, folder)))
 
 
 def classified_only(spark: SparkSession, folder: str) -> DataFrame:
     """The latest day's demand without ``other``."""
-    return rp.classified_only(rp.latest_snapshot(_demand(Tables(spark, folder))))
+    return rp.classified_only(rp.latest_snapshot(stored_demand(Tables(spark, folder))))
 
 
 def top_technologies(spark: SparkSession, folder: str) -> DataFrame:
     """The latest day's twenty most demanded dictionary technologies."""
-    return rp.top_technologies(_demand(Tables(spark, folder)))
+    return rp.top_technologies(stored_demand(Tables(spark, folder)))
 
 
 def top_technologies_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """The latest day's three most demanded technologies per group."""
-    return rp.top_technologies_by_group(_demand(Tables(spark, folder)))
+    return rp.top_technologies_by_group(stored_demand(Tables(spark, folder)))
 
 
 def demand_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The latest day's headline figures."""
-    return rp.demand_kpis(_demand(Tables(spark, folder)))
+    return rp.demand_kpis(stored_demand(Tables(spark, folder)))
 
 
 def demand_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """The latest day's demand per group, with shares."""
-    return rp.demand_by_group(_demand(Tables(spark, folder)))
+    return rp.demand_by_group(stored_demand(Tables(spark, folder)))
 
 
 def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The latest day's classified and unclassified mentions."""
-    return rp.dictionary_coverage(_demand(Tables(spark, folder)))
+    return rp.dictionary_coverage(stored_demand(Tables(spark, folder)))
 
 
 def kpi_history(spark: SparkSession, folder: str) -> DataFrame:

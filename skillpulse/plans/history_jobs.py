@@ -9,7 +9,7 @@ Stored tables live under one root folder in the shared work area:
 - ``paged_load_stats``, ``flat_load_stats``: inserted, updated and total rows per load, in the
   same versions, so that rows and counts of a load take effect together or not at all;
 - ``demand``: the demand table, partitioned by snapshot_date;
-- ``quarantine``: unreadable bodies and invalid records with their raw text;
+- ``quarantine``: unreadable bodies and invalid records with their raw text, also in versions;
 - ``_batches``: each load's judged records and its batch, written once so that counts, merge
   and quarantine read the same rows and never parse the landed records again.
 """
@@ -75,10 +75,14 @@ class Store:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one load did: counts per load and the snapshot days it touched."""
+    """What one load did: the snapshot days it touched and, when asked for, counts of all loads so far."""
 
-    stats: DataFrame
     touched_days: DataFrame
+    stats_path: str
+
+    @property
+    def stats(self) -> DataFrame:
+        return read_log(self.touched_days.sparkSession, self.stats_path)
 
 
 def load_stamp(run_id: str | None = None) -> tuple[str, Column]:
@@ -121,9 +125,10 @@ def history_view(spark: SparkSession, base_raw: DataFrame, path: str, days: Data
     return base.join(F.broadcast(written), "snapshot_date", "left_anti").unionByName(stored)
 
 
-def read_load_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Counts of all loads that took effect, with the ``version`` that each belongs to."""
-    return spark.read.option("basePath", path).parquet(*(f"{path}/version={v}" for v in hs.versions(spark, path)))
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """Load counts or quarantined rows of all loads that took effect, with their ``version``."""
+    found = hs.latest_of_runs(hs.versions(spark, path))
+    return spark.read.option("basePath", path).parquet(*(f"{path}/version={v}" for v in found))
 
 
 def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -133,19 +138,21 @@ def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, loads: DataFrame, base_raw: DataFrame,
-                store: Store, history_path: str, stats_path: str) -> LoadResult:
+                store: Store, history_path: str, stats_path: str, rejects: DataFrame | None = None) -> LoadResult:
     """Merge a staged batch into the history, writing the touched days only.
 
-    The counts compare the batch with the history before the merge. Both take effect together;
-    a load that fails half-way changes nothing.
+    The counts compare the batch with the history before the merge. Rows, counts and rejects take
+    effect together; a load that fails half-way changes nothing.
     """
     days = batch.select("snapshot_date").distinct()
     existing = history_view(spark, base_raw, history_path, days, store.run or None)
     version = hs.new_version(spark, history_path, store.run)
     hs.write_version(ld.load_stats(existing, batch, loads), stats_path, version)
+    if rejects is not None:
+        hs.write_version(rejects, store.quarantine, version)
     hs.write_days(ld.upsert(existing, batch), history_path, version, days)
     hs.commit(spark, history_path, version)
-    return LoadResult(read_load_stats(spark, stats_path), days)
+    return LoadResult(days, stats_path)
 
 
 def ingest_paged(spark: SparkSession, pages: DataFrame, existing_raw: DataFrame, store: Store,
@@ -161,8 +168,7 @@ def ingest_paged(spark: SparkSession, pages: DataFrame, existing_raw: DataFrame,
     batch = stage_table(spark, ld.paged_batch_from(pages, outcomes, run, at, records), store.batch("paged"))
     loads = outcomes.select(F.col("fetch_id").alias("load_id"), "snapshot_date", "passed",
                             F.lit(run).alias("run_id"))
-    hs.append_table(paged_rejects(pages, records), store.quarantine)
-    return apply_batch(spark, batch, loads, existing_raw, store, store.paged_history, store.paged_stats)
+    return apply_batch(spark, batch, loads, existing_raw, store, store.paged_history, store.paged_stats, paged_rejects(pages, records))
 
 
 def ingest_flat(spark: SparkSession, dumps: DataFrame, existing_raw: DataFrame, store: Store,
@@ -173,8 +179,8 @@ def ingest_flat(spark: SparkSession, dumps: DataFrame, existing_raw: DataFrame,
     batch = stage_table(spark, ld.flat_batch(dumps, run, at, records), store.batch("flat"))
     loads = dumps.select(F.col("dump_id").alias("load_id"), "snapshot_date", parse_array(F.col("body")).isNotNull().alias("passed"),
                          F.lit(run).alias("run_id"))
-    hs.append_table(flat_rejects(dumps, records).unionByName(not_array_bodies(dumps)), store.quarantine)
-    return apply_batch(spark, batch, loads, existing_raw, store, store.flat_history, store.flat_stats)
+    rejects = flat_rejects(dumps, records).unionByName(not_array_bodies(dumps))
+    return apply_batch(spark, batch, loads, existing_raw, store, store.flat_history, store.flat_stats, rejects)
 
 
 def not_array_bodies(dumps: DataFrame) -> DataFrame:
@@ -224,11 +230,16 @@ def latest_landed_day(pages: DataFrame, dumps: DataFrame) -> dt.date | None:
     return landed_days(pages, dumps).agg(F.max("snapshot_date")).first()[0]
 
 
-def load_records(spark: SparkSession, records: DataFrame, source: str, existing_raw: DataFrame, store: Store) -> DataFrame:
-    """Load records of any source (see ``record_batch``) and return the source's history afterwards."""
+def load_records(spark: SparkSession, records: DataFrame, source: str, existing_raw: DataFrame, store: Store,
+                 loads: DataFrame | None = None) -> DataFrame:
+    """Load records of any source (see ``record_batch``) and return the source's history afterwards.
+
+    ``loads`` lists all loads (``load_id``, ``snapshot_date``), so that those without a record are
+    counted too; without it, only loads with records are.
+    """
     run, at = load_stamp()
     path = f"{store.root}/{source}_history"
     batch = stage_table(spark, ld.record_batch(records, source, run, at), store.batch(source))
-    loads = batch.select("load_id", "snapshot_date").distinct()
+    loads = batch.select("load_id", "snapshot_date").distinct() if loads is None else loads
     apply_batch(spark, batch, loads, existing_raw, store, path, f"{store.root}/{source}_load_stats")
     return history_view(spark, existing_raw, path)

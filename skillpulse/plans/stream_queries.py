@@ -14,6 +14,7 @@ from skillpulse.plans import history_jobs as hj
 from skillpulse.plans.inputs import Tables
 from skillpulse.schemas import BOARD_DUMPS, BOARD_PAGES
 from skillpulse.session import new_run_dir
+from skillpulse.streaming import daily_runs as dr
 from skillpulse.streaming import feed_stream as fs
 from skillpulse.streaming.fetch_tracking import COMPLETENESS, fetch_completeness
 
@@ -91,3 +92,20 @@ def latest_completeness(spark: SparkSession, path: str) -> DataFrame:
     latest = Window.partitionBy("fetch_id").orderBy(F.col("batch_id").desc())
     return (updates.withColumn("_n", F.row_number().over(latest)).where("_n = 1")
             .select(*[f.name for f in COMPLETENESS.fields]))
+
+
+def refresh_with_stream(spark: SparkSession, landing: str, history_folder: str, store: fs.StreamStore,
+                        max_files: int | None = None, stop_after_batches: int | None = None) -> None:
+    """Start the scheduled stream over ``landing``: store what has landed, then run every landing day that is due."""
+    t = Tables(spark, history_folder)
+    tables = {name: fs.read_landed(spark, landing, f"{name}*.parquet", BOARD_PAGES, max_files) for name in ("board_pages", "short_pages")}
+    dumps = fs.read_landed(spark, landing, "board_dumps*.parquet", BOARD_DUMPS, max_files)
+    if dr.store_landed(dr.landed_feeds(tables, dumps), store, stop_after_batches):
+        dr.run_landing_days(spark, store, t.paged_snapshots, t.flat_snapshots, t.tech_keywords)
+
+
+def stream_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh both feeds once per landing day from a stream; the load counts of each run."""
+    store = fs.StreamStore(new_run_dir(spark, "stream-refresh"))
+    refresh_with_stream(spark, folder, folder, store)
+    return dr.run_stats(spark, store)

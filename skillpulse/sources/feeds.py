@@ -12,20 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skillpulse.functions.json import field, is_json, parse_array, parse_object
+from skillpulse.functions.json import as_sent, field, is_json, parse_array, parse_object, parse_texts
 
 PAGE_COLUMNS = ["page_id", "fetch_id", "snapshot_date", "page_offset"]
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Each landed page with its parsed body: is_json, the jobs array, its size and totalCount."""
-    doc = parse_object(F.col("body"), "jobs array<variant>, totalCount variant")
+    doc = parse_object(F.col("body"), "jobs:array<variant>,totalCount:variant")
     parsed = pages.select(*PAGE_COLUMNS, "landed_at", "body", doc.alias("_doc"))
-    read = F.col("_doc").isNotNull() & F.col("_doc._unread").isNull()
-    jobs = F.when(read, F.col("_doc.jobs"))
+    jobs = F.col("_doc.jobs")
     return parsed.select(
         *PAGE_COLUMNS, "landed_at",
-        (read | is_json(F.col("body"))).alias("is_json"),
+        (F.col("_doc").isNotNull() | is_json(F.col("body"))).alias("is_json"),
         jobs.alias("jobs"),
         F.coalesce(F.size(jobs), F.lit(0)).cast("int").alias("n_jobs"),
         F.try_variant_get(F.col("_doc.totalCount"), "$", "bigint").alias("total_count"))
@@ -39,13 +38,9 @@ def paged_records(pages: DataFrame) -> DataFrame:
 
 
 def read_paged_feed(pages: DataFrame) -> DataFrame:
-    """One row per posting record of every landed page, the record as its own JSON text.
-
-    The text is taken from the body as sent, so numbers keep their spelling.
-    """
-    doc = parse_object(F.col("body"), "jobs array<string>")
-    read = pages.select(*PAGE_COLUMNS, doc.alias("_doc")).where(F.col("_doc._unread").isNull())
-    rows = read.select(*PAGE_COLUMNS, F.posexplode("_doc.jobs").alias("element_index", "record"))
+    """One row per posting record of every landed page, the record as its own JSON text."""
+    values, texts = (parse_object(F.col("body"), f"jobs:array<{kind}>")["jobs"] for kind in ("variant", "string"))
+    rows = pages.select(*PAGE_COLUMNS, F.posexplode(as_sent(values, texts)).alias("element_index", "record"))
     return rows.withColumn("element_index", F.col("element_index").cast("int"))
 
 
@@ -133,19 +128,14 @@ def flat_elements(dumps: DataFrame, records_only: bool = False, limit: int | Non
     """One row per element of each response array, as variant ``rec`` with its position.
 
     With ``records_only`` elements without an ``id`` key are dropped; ``limit`` then keeps
-    the first records of each response. With ``with_text`` each element also carries its
-    own JSON text as sent (``element``). All steps work inside the row's own array.
+    the first records of each response. With ``with_text`` each element also carries its own
+    JSON text (``element``). All steps work inside the row's own array.
     """
-    arr = parse_array(F.col("body"))
-    texts = F.from_json(F.col("body"), T.ArrayType(T.StringType())) if with_text else None
-
-    def entry(e, i):
-        fields = [i.cast("int").alias("element_index"), e.alias("rec")]
-        if with_text:
-            fields.append(F.element_at(texts, i + 1).alias("element"))
-        return F.struct(*fields)
-
-    indexed = F.transform(arr, entry)
+    values = parse_array(F.col("body"))
+    indexed = F.transform(values, lambda e, i: F.struct(i.cast("int").alias("element_index"), e.alias("rec")))
+    if with_text:
+        texts = as_sent(values, parse_texts(F.col("body")))
+        indexed = F.zip_with(indexed, texts, lambda e, text: F.struct(e["element_index"].alias("element_index"), e["rec"].alias("rec"), text.alias("element")))
     if records_only:
         indexed = F.filter(indexed, lambda x: _has_id(x["rec"]))
         if limit:

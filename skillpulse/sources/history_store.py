@@ -108,6 +108,11 @@ def versions(spark: SparkSession, path: str, before: str | None = None) -> list[
     return [v for v in names_in(spark, _commits(path)) if v in written and (before is None or v < before)]
 
 
+def latest_of_runs(found: list[str]) -> list[str]:
+    """Of a named run that was repeated, only the last attempt; of loads without a run, all."""
+    return [v for v, after in zip(found, [*found[1:], ""]) if v.startswith(".") or v.split(".")[0] != after.split(".")[0]]
+
+
 def write_version(df: DataFrame, path: str, version: str) -> None:
     """Write a version of a table that grows with each of them, such as load counts."""
     df.write.parquet(f"{path}/version={version}")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from skillpulse.plans import analytics_queries as aq
 from skillpulse.plans import demand_reports as dr
 from skillpulse.plans.inputs import Tables
+from skillpulse.operators import demand as dm
+from skillpulse.operators import matching as mt
 from skillpulse.operators import postings as po
 from tests.conftest import data_dir
 
@@ -26,6 +28,26 @@ def test_approx_tech_demand(spark, scale):
     assert within >= 0.99 * len(exact) and min(approx.values()) >= 1
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_rolling_demand(spark, scale):
+    folder = data_dir(scale)
+    t = Tables(spark, folder)
+    mentioned = {}
+    for r in mt.all_mentions(dm.tag_rows(t.paged_snapshots, t.flat_snapshots), t.tech_keywords).distinct().collect():
+        mentioned.setdefault((r.technology, r.tech_group), {}).setdefault(r.snapshot_date, set()).add(r.source_job_id)
+    days = {day for by_day in mentioned.values() for day in by_day}
+    exact = {}
+    for key, by_day in mentioned.items():
+        for last in days:
+            found = set().union(*(ids for day, ids in by_day.items() if 0 <= (last - day).days < 30))
+            if found:
+                exact[last, *key] = len(found)
+    rolling = {tuple(r[:3]): r[3] for r in aq.rolling_demand(spark, folder).collect()}
+    assert set(rolling) == set(exact)
+    within = sum(abs(rolling[k] - v) <= max(2, 0.05 * v) for k, v in exact.items())
+    assert within >= 0.99 * len(exact) and min(rolling.values()) >= 1
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_approx_daily_postings(spark, scale):
     folder = data_dir(scale)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,8 +36,10 @@ def test_lists_and_numbers(spark):
     nums = spark.createDataFrame([(1, 8), (0, 0), (5, 40), (0, 3)], "p long, t long")
     assert [r[0] for r in nums.select(numbers.percent(F.col("p"), F.col("t"))).collect()] == [12, 0, 12, 0]
     vals = spark.createDataFrame([("80",), ("x",), (None,)], "s string")
-    got = [r[0] for r in vals.select(numbers.to_numeric(F.col("s")).cast("double")).collect()]
-    assert got == [80.0, None, None]
+    number = numbers.to_numeric(F.col("s")).cast("double")
+    assert [r[0] for r in vals.where("s IS NULL OR s = '80'").select(number).collect()] == [80.0, None]
+    with pytest.raises(Exception, match="not a number: x"):
+        vals.select(number).collect()
     z = spark.createDataFrame([(0.0,), (5.0,)], "v double")
     assert [r[0] for r in z.select(numbers.zero_to_null(F.col("v"))).collect()] == [None, 5.0]
 
