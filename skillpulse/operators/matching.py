@@ -4,20 +4,23 @@ A tag is credited to every dictionary row whose keyword it contains, ignoring ca
 (``ILIKE '%keyword%'``: ``_`` stands for one character and ``%`` for any run). A tag that
 matches no row is credited to technology and group ``other``.
 
-Each distinct tag is matched once, by an equi-join of its substrings with the keywords, and
-the result is joined back to the tag rows. So the work grows with the distinct tags and the
-matches, not with tags times keywords, and one method serves a dictionary of any size.
+Each distinct tag is matched once and the result is joined back to the tag rows. Keywords are
+filed under the rarest three neighbouring characters they have, and a tag is looked up by each of
+its own. So the work grows with the characters of distinct tags and with the matches, not with
+tags times keywords, and one method serves a dictionary of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpulse.functions.text import is_pattern_keyword, keyword_hit
 from skillpulse.schemas import OTHER
 
 DICT_COLUMNS = ["technology", "keyword", "tech_group"]
+#: Keywords are found by so many neighbouring characters.
+INDEX_RUN = 3
 
 
 def prepared_dictionary(dictionary: DataFrame) -> DataFrame:
@@ -30,24 +33,31 @@ def prepared_dictionary(dictionary: DataFrame) -> DataFrame:
         is_pattern_keyword(F.col("keyword")).alias("_kw_is_pattern"))
 
 
-def _credit_distinct_tags(tags: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(category, dictionary row) for every distinct tag and each keyword it contains.
+def _runs(text: Column, size: int) -> Column:
+    """All runs of ``size`` neighbouring characters; none if the text is shorter."""
+    starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.substring(text, at, size))
+
+
+def keyword_index(dictionary: DataFrame) -> DataFrame:
+    """Dictionary rows filed under ``_run``: characters that every tag with the keyword has.
 
-    A keyword is looked up by its longest part without wildcards among the tag's substrings
-    of that length; keywords with wildcards are then checked in full. A keyword of wildcards
-    alone has an empty part, which every tag contains.
+    It is the rarest run of three characters, or all characters of a shorter keyword. Of a keyword
+    with wildcards only the longest part between them counts; of wildcards alone, the empty text.
     """
-    kw = prepared_dictionary(dictionary)
     longest = F.aggregate(F.split("_kw_lower", "[%_]+"), F.lit(""), lambda best, part: F.when(F.length(part) > F.length(best), part).otherwise(best))
-    kw = kw.withColumn("_part", F.when(F.col("_kw_is_pattern"), longest).otherwise(F.col("_kw_lower")))
-    # The lengths that occur: no more than the longest keyword has characters.
-    lengths = kw.where("_part IS NOT NULL").agg(F.collect_set(F.length("_part")).alias("n")).head().n
+    kw = prepared_dictionary(dictionary).where("_kw_lower IS NOT NULL").withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", longest)
+    runs = kw.withColumn("_run", F.explode(F.when(F.length("_part") < INDEX_RUN, F.array("_part")).otherwise(F.array_distinct(_runs(F.col("_part"), INDEX_RUN)))))
+    counted = runs.withColumn("_uses", F.count("*").over(Window.partitionBy("_run")))
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("_uses", "_run"))
+    return counted.withColumn("_place", place).where("_place = 1").drop("_row", "_part", "_uses", "_place")
 
+
+def _credit_distinct_tags(tags: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(category, dictionary row) for every distinct tag and each keyword it contains."""
     distinct = tags.select("category").distinct().withColumn("_tag_lower", F.lower("category"))
-    parts = F.flatten(F.transform(F.lit(lengths).cast("array<int>"), lambda n: F.when(n == 0, F.array(F.lit(""))).when(
-        F.length("_tag_lower") >= n, F.transform(F.sequence(F.lit(1), F.length("_tag_lower") - n + 1), lambda i: F.substring("_tag_lower", i, n)))
-        .otherwise(F.array().cast("array<string>"))))
-    found = distinct.select("category", "_tag_lower", F.explode(F.array_distinct(parts)).alias("_part")).join(kw, "_part")
+    runs = F.array_distinct(F.concat(F.array(F.lit("")), *(_runs(F.col("_tag_lower"), size) for size in range(1, INDEX_RUN + 1))))
+    found = distinct.select("category", "_tag_lower", F.explode(runs).alias("_run")).join(keyword_index(dictionary), "_run")
     hit = keyword_hit(F.col("category"), F.col("_tag_lower"), F.col("_kw_lower"), F.col("_kw_pattern"), F.col("_kw_is_pattern"))
     return found.where(hit).select("category", *DICT_COLUMNS)
 
