@@ -5,6 +5,9 @@ randomised singular value decomposition gives a latent space in which passages w
 choice of words are close. Close passages are only candidates: a longest common subsequence
 of words and a check of the item's ending, where its answer stands, decide.
 
+Items of a few words have too little for that. They are found word for word; those of one or two
+words, which any text may hold, only where they are the whole text.
+
 Words outside the benchmark's vocabulary have no part in any match and are left out. Common
 words weigh little but never nothing, as a leak with very many copies makes its words common.
 """
@@ -29,6 +32,8 @@ MIN_COSINE = 0.5
 #: Share of an item's words, in order, that a leak has; and of its last words, the answer.
 MIN_COMMON, SURE_COMMON, MIN_ANSWER = 0.6, 0.8, 0.5
 ANSWER_SHARE, MIN_ITEM_WORDS = 5, 6
+#: Shorter items only count as whole texts.
+MIN_SHORT_WORDS = 3
 
 
 @dataclass
@@ -42,6 +47,8 @@ class Benchmark:
     axes: np.ndarray | None = None
     queries: np.ndarray | None = None
     owners: np.ndarray | None = None
+    short: dict[tuple[int, ...], list[int]] | None = None
+    """Ids of items of a few words, by their word hashes."""
 
     def __post_init__(self) -> None:
         self.maybe = np.zeros(1 << 20, bool)
@@ -74,15 +81,32 @@ def _steps(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def load_benchmark(rows: list) -> Benchmark:
-    """A benchmark from (item id, text) rows; items of a few words cannot tell a leak and are left out."""
+    """A benchmark from (item id, text) rows; an item without an id or without a word is left out."""
     rows = [(i, text) for i, text in rows if i is not None and text]
-    ids, items = [], []
+    ids, items, short = [], [], {}
     for (i, _), (data, offsets) in zip(rows, (s for _, text in rows for s in text_slices(pa.array([text])))):
         hashes = _hashed_words(data, offsets)[0]
         if len(hashes) >= MIN_ITEM_WORDS:
             ids.append(i)
             items.append(hashes)
-    return Benchmark(ids, items, np.unique(np.concatenate([np.zeros(0, np.uint64), *items])))
+        elif len(hashes):
+            short.setdefault(tuple(hashes.tolist()), []).append(i)
+    return Benchmark(ids, items, np.unique(np.concatenate([np.zeros(0, np.uint64), *items])), short=short)
+
+
+def _short_leaks(benchmark: Benchmark, hashes: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
+    """(row, item id) of all items of a few words that a text holds word for word."""
+    found = []
+    for size in {len(item) for item in benchmark.short}:
+        items = {item: ids for item, ids in benchmark.short.items() if len(item) == size}
+        begins = np.flatnonzero(np.isin(hashes[:max(0, len(hashes) - size + 1)], np.array([item[0] for item in items], np.uint64)))
+        rows = np.searchsorted(first, begins, "right") - 1
+        inside = begins + size <= first[rows + 1]
+        if size < MIN_SHORT_WORDS:
+            inside &= (begins == first[rows]) & (begins + size == first[rows + 1])
+        for row, at in zip(rows[inside].tolist(), begins[inside].tolist()):
+            found += [(row, i) for i in items.get(tuple(hashes[at:at + size].tolist()), ())]
+    return found
 
 
 def _weigh_words(benchmark: Benchmark, df: DataFrame, text: str) -> None:
@@ -221,6 +245,12 @@ def _leaks(texts: pa.Array, shared: Broadcast) -> pa.Array:
     benchmark, out = shared.value, []
     for data, offsets in text_slices(texts):
         hashes, first = _hashed_words(data, offsets)
+        short = [set() for _ in range(len(offsets) - 1)]
+        for row, i in _short_leaks(benchmark, hashes, first):
+            short[row].add(i)
+        if not benchmark.items:
+            out += map(sorted, short)
+            continue
         step, begins = _steps(first)
         at, word = benchmark.places(hashes)
         steps, sums = _passage_rows(step[at], word, benchmark.axes)
@@ -242,7 +272,7 @@ def _leaks(texts: pa.Array, shared: Broadcast) -> pa.Array:
                     region = hashes[max(first[row], middle - len(words)):min(first[row + 1], middle + 2 * STEP + len(words))]
                     if is_leak(words, region):
                         found[row].add(item)
-        out += [sorted(benchmark.ids[i] for i in items) for items in found]
+        out += [sorted({benchmark.ids[i] for i in items} | few) for items, few in zip(found, short)]
     return pa.array(out, pa.list_(pa.int64()))
 
 
@@ -266,6 +296,7 @@ def leaked_items(df: DataFrame, text: str, benchmark: DataFrame) -> Column:
         if part.items:
             _weigh_words(part, df, text)
             _fit_axes(part, df, text)
+        if part.items or part.short:
             shared = df.sparkSession.sparkContext.broadcast(part)
             found = F.concat(found, _search(shared)(F.col(text)))
     return found

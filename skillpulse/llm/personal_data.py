@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillpulse.llm.spans import joined, with_spans
+from skillpulse.llm.spans import in_runs, joined, with_spans
 from skillpulse.llm.storage import stored
 
 #: Kinds in the order in which their spans are listed. The lookarounds skip places where the
@@ -44,7 +44,6 @@ CUES = {
     "local_phone": "phone|tel|call|mobile|fax|contact|handy",
 }
 COUNTER_CUES = r"version|release|order|isbn|invoice|part no|serial|doi|section"
-CONTEXT = 40
 LABELERS = ("format", "lists", "words", "edges")
 FEATURES = ("length", "before", "after", "digits")
 
@@ -102,9 +101,7 @@ def find_candidates(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
         kind = F.lit(name)
 
         def judged(span: Column) -> Column:
-            value = span["value"]
-            before = F.substring("_text", F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
-            after = F.substring("_text", span["end"] + 1, F.lit(1))
+            value, before, after = span["value"], span["before"], span["after"]
             good = _well_formed(kind, value)
             return F.struct(F.lit(rank).alias("rank"), span["start"].alias("start"), span["end"].alias("end"), kind.alias("kind"),
                             (good if name in BASE else F.lit(False)).alias("base"),
@@ -116,8 +113,13 @@ def find_candidates(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     spans = F.concat(*(of_kind(rank, name) for rank, name in enumerate(PATTERNS)))
     found = found.select(F.monotonically_increasing_id().alias("row"), *keep, F.array_sort(spans).alias("found"))
     # A well-formed span settles its own place: looser candidates that overlap it are left out.
-    found = found.select("*", F.filter("found", lambda s: s["base"]).alias("sure"))
-    free = F.filter("found", lambda s: s["base"] | ~F.exists("sure", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    place = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
+    found = found.select("*", F.array_sort(F.transform(F.filter("found", lambda s: s["base"]), place)).alias("places"))
+    found = found.select("*", in_runs(F.col("places")).alias("runs"))
+    # Most runs of sure spans lie elsewhere as a whole, which their ends tell.
+    found = found.select("*", F.transform("runs", lambda run: F.struct(F.array_min(run["start"]).alias("start"), F.array_max(run["end"]).alias("end"), run.alias("run"))).alias("sure"))
+    meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    free = F.filter("found", lambda s: s["base"] | ~F.exists("sure", lambda r: F.coalesce(meets(s, r), F.lit(False)) & F.exists(r["run"], lambda b: meets(s, b))))
     return stored(found.select("row", *keep, free.alias("candidates")), "personal-data-candidates")
 
 

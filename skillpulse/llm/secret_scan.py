@@ -109,6 +109,8 @@ def secret_report(df: DataFrame) -> DataFrame:
         return F.size(F.filter("candidates", lambda s: s["kind"] == kind)).cast("long")
 
     base = joined(F.col("candidates"))
+    every = F.concat(*(F.transform(c, lambda s, rank=rank: F.struct(s["start"].alias("start"), (s["rank"] if rank is None else F.lit(rank)).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
+                       for c, rank in (("candidates", None), ("live", len(PATTERNS)))))
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in PATTERNS), F.sha2(base, 256).alias("base_sha256"),
-                        F.concat_ws(",", F.nullif(base, F.lit("")), F.nullif(joined(F.col("live")), F.lit(""))).alias("spans"),
+                        joined(F.array_sort(every)).alias("spans"),
                         F.size("live").cast("long").alias("n_live"))
