@@ -16,6 +16,20 @@ from skillpulse.llm.text_arrays import span_hashes
 TABLE_BYTES = 64 << 20
 
 
+class Pile:
+    """An array that grows at its end; ``data`` has room for more than ``size`` values."""
+
+    def __init__(self, kind: type):
+        self.data, self.size = np.zeros(1 << 16, kind), 0
+
+    def add(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.data):
+            self.data = np.concatenate([self.data[:self.size], np.zeros(end, self.data.dtype)])
+        self.data[self.size:end] = values
+        self.size = end
+
+
 class ChunkTable:
     """Ids by chunk, filled as new chunks appear. Chunks are found by hash and then compared."""
 
@@ -24,14 +38,16 @@ class ChunkTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        #: Per chunk: where its ids start, how many there are, where its text starts, and its length.
-        self.rows = np.zeros((4, 0), np.int64)
-        self.ids = np.zeros(0, np.int32)
-        self.text = np.zeros(0, np.uint8)
+        #: Hashes in order, and the number of each one's chunk.
+        self.keys, self.chunks = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        #: Where each chunk's ids and text start; the next one's start is their end.
+        self.id_starts, self.text_starts = Pile(np.int32), Pile(np.int32)
+        self.ids, self.text = Pile(np.int32), Pile(np.uint8)
+        for starts in (self.id_starts, self.text_starts):
+            starts.add(np.zeros(1, np.int32))
 
     def _size(self) -> int:
-        return self.keys.nbytes + self.rows.nbytes + self.ids.nbytes + self.text.nbytes
+        return 20 * len(self.keys) + 4 * self.ids.size + self.text.size
 
     def _tokenized(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, and how many each has."""
@@ -40,21 +56,23 @@ class ChunkTable:
         return np.fromiter((i for ids in found for i in ids), np.int32, counts.sum()), counts
 
     def _learn(self, places: np.ndarray, keys: np.ndarray, chunks: list[bytes]) -> None:
-        """Add chunks, whose keys are sorted, before the given places of the sorted table."""
+        """Add chunks, whose keys are sorted, before the given places of the sorted keys."""
         ids, counts = self._tokenized(chunks)
         sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        rows = [len(self.ids) + np.cumsum(counts) - counts, counts, len(self.text) + np.cumsum(sizes) - sizes, sizes]
-        self.ids = np.concatenate([self.ids, ids])
-        self.text = np.concatenate([self.text, np.frombuffer(b"".join(chunks), np.uint8)])
+        self.chunks = np.insert(self.chunks, places, np.arange(len(self.keys), len(self.keys) + len(keys)))
         self.keys = np.insert(self.keys, places, keys)
-        self.rows = np.insert(self.rows, places, rows, axis=1)
-
-    def _strangers(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """Chunks that only share their hash with the chunk in their slot."""
-        places = np.repeat(self.rows[2][slots] - starts, sizes)
-        places += np.arange(len(data))
-        same = self.text.take(places, mode="clip") == data
-        equal = self.rows[3][slots] == sizes
+        self.id_starts.add(self.ids.size + np.cumsum(counts))
+        self.text_starts.add(self.text.size + np.cumsum(sizes))
+        self.ids.add(ids)
+        self.text.add(np.frombuffer(b"".join(chunks), np.uint8))
+
+    def _strangers(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Chunks that only share their hash with the chunk that was found."""
+        begins = self.text_starts.data[own]
+        places = np.repeat((begins - starts).astype(np.int32), sizes)
+        places += np.arange(len(data), dtype=np.int32)
+        same = self.text.data.take(places, mode="clip") == data
+        equal = self.text_starts.data[own + 1] - begins == sizes
         if not same.all():
             equal &= np.logical_and.reduceat(same, starts)
         return np.flatnonzero(~equal)
@@ -74,12 +92,13 @@ class ChunkTable:
         if new.any():
             self._learn(at[new], distinct[new], [data[s:e].tobytes() for s, e in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())])
             at = np.searchsorted(self.keys, distinct)
-        slots, ids = at[inverse], self.ids
-        begins, counts = self.rows[0][slots], self.rows[1][slots]
-        strangers = self._strangers(data, starts, ends - starts, slots)
+        own, ids = self.chunks[at][inverse], self.ids.data
+        begins = self.id_starts.data[own].astype(np.int64)
+        counts = self.id_starts.data[own + 1] - begins
+        strangers = self._strangers(data, starts, ends - starts, own)
         if len(strangers):
-            own, sizes = self._tokenized([data[starts[i]:ends[i]].tobytes() for i in strangers])
+            found, sizes = self._tokenized([data[starts[i]:ends[i]].tobytes() for i in strangers])
             begins[strangers], counts[strangers] = len(ids) + np.cumsum(sizes) - sizes, sizes
-            ids = np.concatenate([ids, own])
+            ids = np.concatenate([ids, found])
         places = np.repeat(begins - (np.cumsum(counts) - counts), counts)
         return ids[places + np.arange(len(places))], counts

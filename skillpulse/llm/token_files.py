@@ -46,13 +46,20 @@ def _tokenizer(path: str, special: bool) -> tuple[ChunkTable, np.ndarray, int]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = not special
+    tokenizer, careful = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    # Looking for special tokens takes long, so only chunks that hold the string of one are searched.
+    tokenizer.encode_special_tokens = True
+    strings = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     joined = _MAYBE_SPACE.copy()
-    joined[[token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]] = True
+    joined[[string.encode()[0] for string in strings]] = True
 
     def tokenize(chunks: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        ids = [found.ids for found in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        for string in strings if special else ():
+            for i, chunk in enumerate(chunks):
+                if string in chunk:
+                    ids[i] = careful.encode(chunk, add_special_tokens=False).ids
+        return ids
 
     return ChunkTable(tokenize), joined, 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
