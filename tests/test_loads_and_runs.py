@@ -1,4 +1,4 @@
-"""Whole loads, daily runs of a stream, whole JSON bodies and plain backslashes, on records made up here.
+"""Whole loads, daily runs of a stream, whole JSON bodies and plain backslashes, on records made up here."""
 
 from __future__ import annotations
 
