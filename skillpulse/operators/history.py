@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HISTORY_KEY = ["source", "source_job_id", "snapshot_date"]
@@ -75,6 +75,28 @@ def daily_posting_churn(current: DataFrame) -> DataFrame:
                     F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped")))
 
 
+def payload_fields(payload: Column, instants: tuple[str, ...] = ()) -> Column:
+    """Each top-level key of a payload with a hash of its value; NULL if the payload is no JSON object.
+
+    Equal JSON values have equal hashes, however they are spaced, ordered or spelled. The fields
+    ``instants`` hold points in time, which are equal in any spelling and offset.
+    """
+    def digest(key, value):
+        canonical = _canonical_json(value)
+        if not instants:
+            return F.xxhash64(canonical)
+        at = F.unix_micros(F.try_variant_get(value, "$", "string").try_cast("timestamp"))
+        return F.xxhash64(F.when(key.isin(*instants), F.coalesce(F.concat(F.lit("at "), at), canonical)).otherwise(canonical))
+
+    return F.transform_values(F.try_variant_get(F.try_parse_json(payload), "$", "map<string,variant>"), digest)
+
+
+def changed_keys(fields: Column, others: Column) -> Column:
+    """The keys, ascending, whose values differ or that only one of two ``payload_fields`` has."""
+    keys = F.array_union(F.map_keys(fields), F.map_keys(others))
+    return F.array_sort(F.filter(keys, lambda k: ~F.coalesce(fields[k] == others[k], F.lit(False))))
+
+
 def posting_changes(current: DataFrame) -> DataFrame:
     """Rows whose payload differs from the posting's previous listed row, with changed keys.
 
@@ -82,19 +104,12 @@ def posting_changes(current: DataFrame) -> DataFrame:
     variant, so key order, spacing and number spelling do not matter. Only a hash of each
     value is shuffled, not the payload.
     """
-    parsed = current.select(
-        "source", "source_job_id", "snapshot_date",
-        F.try_variant_get(F.try_parse_json("payload"), "$", "map<string,variant>").alias("_obj"))
-    canon = parsed.select(
-        "source", "source_job_id", "snapshot_date",
-        F.transform_values("_obj", lambda k, v: F.xxhash64(_canonical_json(v))).alias("fields"))
+    canon = current.select(*HISTORY_KEY, payload_fields(F.col("payload")).alias("fields"))
     w = Window.partitionBy("source", "source_job_id").orderBy("snapshot_date")
     paired = canon.select("*", F.lag("fields").over(w).alias("prev_fields"),
                           F.lag("snapshot_date").over(w).alias("prev_date"))
     paired = paired.where(F.col("prev_date").isNotNull())
-    keys = F.array_union(F.map_keys("fields"), F.map_keys("prev_fields"))
-    changed = F.array_sort(F.filter(
-        keys, lambda k: ~F.coalesce(F.col("fields")[k] == F.col("prev_fields")[k], F.lit(False))))
+    changed = changed_keys(F.col("fields"), F.col("prev_fields"))
     out = paired.select("source", "source_job_id", "snapshot_date", "prev_date",
                         changed.alias("changed_fields"))
     return out.where(F.size("changed_fields") > 0)

@@ -9,10 +9,12 @@ from skillpulse.operators import approx as ap
 from skillpulse.operators import demand as dm
 from skillpulse.operators import demand_sketches as sk
 from skillpulse.operators import dictionary_insights as di
+from skillpulse.operators import hiring as hr
 from skillpulse.operators import matching as mt
 from skillpulse.operators import postings as po
 from skillpulse.operators import staging as st
 from skillpulse.operators import tags as tg
+from skillpulse.operators import text_mentions as tm
 from skillpulse.operators import trends as tr
 from skillpulse.plans.demand_reports import stored_demand
 from skillpulse.plans.history_jobs import stage_table
@@ -209,3 +211,20 @@ def rolling_demand(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     sketches = sk.daily_sketches(mt.all_mentions(dm.tag_rows(t.paged_snapshots, t.flat_snapshots), t.tech_keywords))
     return sk.rolling_demand(stage_table(spark, sketches, new_run_dir(spark, "demand-sketches")))
+
+
+def time_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median days that postings for each technology stay open."""
+    t = Tables(spark, folder)
+    tags = _staged(t, ["categories"]).select("source", "source_job_id", F.explode("categories").alias("category"))
+    credited = mt.credit_tags(tg.drop_blank_tags(tags).distinct(), t.tech_keywords, keep_unmatched=False)
+    credited = credited.select("source", "source_job_id", "technology", "tech_group").distinct()
+    return hr.time_to_fill(t.paged_snapshots.unionByName(t.flat_snapshots), credited)
+
+
+def untagged_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per day and technology that carry its tag, and those that name it only in their texts."""
+    t = Tables(spark, folder)
+    rows = tm.with_texts(t.paged_snapshots, "title", "description_html").unionByName(tm.with_texts(t.flat_snapshots, "position", "description"))
+    tagged = mt.match_keywords(dm.tag_rows(t.paged_snapshots, t.flat_snapshots), t.tech_keywords)
+    return tm.untagged_demand(tagged, tm.text_mentions(rows, t.tech_keywords))
