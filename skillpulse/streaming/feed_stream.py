@@ -46,11 +46,14 @@ LANDED = T.StructType([
 
 def read_landed(spark: SparkSession, folder: str, file_pattern: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``file_pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    """A stream of the Parquet tables in ``folder`` whose names match ``file_pattern``.
+
+    A table is a single file or, as Spark writes it, a folder of part files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_pattern}")
 
 
 def landed_union(pages: DataFrame, dumps: DataFrame) -> DataFrame:

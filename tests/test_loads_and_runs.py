@@ -99,6 +99,22 @@ def test_landing_days_run_alike_in_any_batches(spark, tmp_path):
     assert {r.technology: r.job_count for r in hj.read_demand(spark, store.demand).collect()} == demand
 
 
+def write_folders(spark, root, tables: dict) -> str:
+    """Write each table as Spark does: a folder of several part files."""
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
+
+
+def test_daily_runs_read_tables_stored_as_folders(spark, tmp_path):
+    folder = write_folders(spark, tmp_path, {
+        "board_pages": (BOARD_PAGES, [(1, 7, DAY, 0, landed(1), page(2, job("p"))), (2, 7, DAY, 1, landed(1), page(2, job("q")))]),
+        "short_pages": (BOARD_PAGES, [(1, 7, DAY, 0, landed(1), page(1, job("r", title=None)))]),
+        "board_dumps": (BOARD_DUMPS, [(1, DAY, landed(1), json.dumps([listing("1")])), (2, DAY, landed(1, 9), json.dumps([listing("1"), listing("2")]))]),
+        "paged_snapshots": (RAW_SNAPSHOTS, []), "flat_snapshots": (RAW_SNAPSHOTS, []), "tech_keywords": (TECH_KEYWORDS, [("Python", "python", "language")])})
+    assert sorted(map(tuple, sq.stream_daily_refresh(spark, folder).collect())) == [(DAY, "summitboard", 2, 0, 2, 1), (DAY, "tidelist", 2, 1, 3, 0)]
+
+
 def test_only_whole_json_bodies_load(spark):
     bodies = ['["notice", null, 1.50, {"id": "1"}]', '[{"id": "1"}] <!-- cached -->', '[{"id": "1"}][{"id": "2"}]', '[{"id": "1"}]]', '[1], [2]', ' [] ', '{"id": 1}']
     dumps = spark.createDataFrame([(i, DAY, landed(1), body) for i, body in enumerate(bodies)], BOARD_DUMPS)
