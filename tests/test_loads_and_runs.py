@@ -115,6 +115,12 @@ def test_daily_runs_read_tables_stored_as_folders(spark, tmp_path):
     assert sorted(map(tuple, sq.stream_daily_refresh(spark, folder).collect())) == [(DAY, "summitboard", 2, 0, 2, 1), (DAY, "tidelist", 2, 1, 3, 0)]
 
 
+def test_fetch_completeness_reads_tables_stored_as_folders(spark, tmp_path):
+    folder = write_folders(spark, tmp_path, {
+        "board_pages": (BOARD_PAGES, [(1, 7, DAY, 0, landed(1), page(2, job("p"))), (2, 7, DAY, 1, landed(1), page(2, job("q"))), (3, 8, DAY, 0, landed(1), page(3, job("r")))])})
+    assert sorted(map(tuple, sq.stream_fetch_completeness(spark, folder).collect())) == [(7, DAY, 2, 2, 2, False, True), (8, DAY, 3, 1, 1, False, False)]
+
+
 def test_only_whole_json_bodies_load(spark):
     bodies = ['["notice", null, 1.50, {"id": "1"}]', '[{"id": "1"}] <!-- cached -->', '[{"id": "1"}][{"id": "2"}]', '[{"id": "1"}]]', '[1], [2]', ' [] ', '{"id": 1}']
     dumps = spark.createDataFrame([(i, DAY, landed(1), body) for i, body in enumerate(bodies)], BOARD_DUMPS)
