@@ -121,6 +121,14 @@ def test_fetch_completeness_reads_tables_stored_as_folders(spark, tmp_path):
     assert sorted(map(tuple, sq.stream_fetch_completeness(spark, folder).collect())) == [(7, DAY, 2, 2, 2, False, True), (8, DAY, 3, 1, 1, False, False)]
 
 
+def test_quarantine_stream_reads_tables_stored_as_folders(spark, tmp_path):
+    folder = write_folders(spark, tmp_path, {
+        "board_pages": (BOARD_PAGES, [(1, 7, DAY, 0, landed(1), page(1, job("p"))), (2, 8, DAY, 0, landed(1), "not JSON")]),
+        "board_dumps": (BOARD_DUMPS, [(1, DAY, landed(1), json.dumps([listing("1")])), (2, DAY, landed(1, 9), json.dumps([listing("2"), listing("3", slug=None)]))])})
+    found = sq.stream_rejected_records(spark, folder).select("source", "file_id", "element_index", "record_id").collect()
+    assert sorted(map(tuple, found)) == [("summitboard", 2, None, None), ("tidelist", 2, 1, "3")]
+
+
 def test_only_whole_json_bodies_load(spark):
     bodies = ['["notice", null, 1.50, {"id": "1"}]', '[{"id": "1"}] <!-- cached -->', '[{"id": "1"}][{"id": "2"}]', '[{"id": "1"}]]', '[1], [2]', ' [] ', '{"id": 1}']
     dumps = spark.createDataFrame([(i, DAY, landed(1), body) for i, body in enumerate(bodies)], BOARD_DUMPS)
