@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from skillpulse.operators.quality import flat_rejects, paged_rejects
 from skillpulse.plans import history_jobs as hj
-from skillpulse.plans.inputs import Tables
+from skillpulse.plans.inputs import Tables, use_job_settings
 from skillpulse.schemas import BOARD_DUMPS, BOARD_PAGES
 from skillpulse.session import new_run_dir
+from skillpulse.sources import history_store as hs
 from skillpulse.streaming import daily_runs as dr
 from skillpulse.streaming import feed_stream as fs
 from skillpulse.streaming.fetch_tracking import COMPLETENESS, fetch_completeness
@@ -21,6 +22,7 @@ from skillpulse.streaming.fetch_tracking import COMPLETENESS, fetch_completeness
 
 def landed_streams(spark: SparkSession, folder: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Streams of the landed paged-feed pages and flat-feed responses in ``folder``."""
+    use_job_settings(spark)
     return (fs.read_landed(spark, folder, "board_pages*.parquet", BOARD_PAGES, max_files),
             fs.read_landed(spark, folder, "board_dumps*.parquet", BOARD_DUMPS, max_files))
 
@@ -87,7 +89,9 @@ def stream_fetch_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_completeness(spark: SparkSession, path: str) -> DataFrame:
-    """The last update written for each fetch."""
+    """The last update written for each fetch; no rows if none was written, as no page had landed."""
+    if not hs.path_exists(spark, path):
+        return spark.createDataFrame([], COMPLETENESS)
     updates = spark.read.parquet(path)
     latest = Window.partitionBy("fetch_id").orderBy(F.col("batch_id").desc())
     return (updates.withColumn("_n", F.row_number().over(latest)).where("_n = 1")

@@ -26,6 +26,12 @@ def _fs_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when anything has been written to ``path``."""
+    fs, written = _fs_path(spark, path)
+    return bool(fs.exists(written))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` has completed.
 

@@ -121,6 +121,25 @@ def test_fetch_completeness_reads_tables_stored_as_folders(spark, tmp_path):
     assert sorted(map(tuple, sq.stream_fetch_completeness(spark, folder).collect())) == [(7, DAY, 2, 2, 2, False, True), (8, DAY, 3, 1, 1, False, False)]
 
 
+def session_without_settings(spark):
+    """A session of its own, as a job finds it that runs before all others."""
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    return fresh
+
+
+def test_fetch_completeness_counts_records_with_repeated_keys_in_any_session(spark, tmp_path):
+    # The repeated key is made up for this test.
+    body = page(1, job("p")).replace('"title"', '"title": "Old", "title"')
+    folder = write_folders(spark, tmp_path, {"board_pages": (BOARD_PAGES, [(1, 7, DAY, 0, landed(1), body)])})
+    assert list(map(tuple, sq.stream_fetch_completeness(session_without_settings(spark), folder).collect())) == [(7, DAY, 1, 1, 1, False, True)]
+
+
+def test_fetch_completeness_has_no_rows_before_pages_land(spark, tmp_path):
+    found = sq.stream_fetch_completeness(spark, str(tmp_path))
+    assert found.columns == ["fetch_id", "snapshot_date", "expected", "received", "pages", "broken", "complete"] and found.isEmpty()
+
+
 def test_quarantine_stream_reads_tables_stored_as_folders(spark, tmp_path):
     folder = write_folders(spark, tmp_path, {
         "board_pages": (BOARD_PAGES, [(1, 7, DAY, 0, landed(1), page(1, job("p"))), (2, 8, DAY, 0, landed(1), "not JSON")]),
