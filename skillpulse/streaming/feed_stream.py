@@ -182,13 +182,15 @@ def stream_histories(spark: SparkSession, store: StreamStore, base_paged: DataFr
 
 
 def stream_quarantine(spark: SparkSession, store: StreamStore) -> DataFrame:
-    """The quarantine the stream appended, without the raw text."""
+    """The quarantine the stream appended, without the raw text; no rows if nothing had landed."""
     schema = T.StructType([T.StructField("source", T.StringType()), T.StructField("file_id", T.LongType()),
                            T.StructField("snapshot_date", T.DateType()),
                            T.StructField("element_index", T.IntegerType()),
                            T.StructField("record_id", T.StringType()), T.StructField("reason", T.StringType()),
                            T.StructField("raw_text", T.StringType()), T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(store.quarantine).select(
+    written = hs.path_exists(spark, store.quarantine)
+    rows = spark.read.schema(schema).parquet(store.quarantine) if written else spark.createDataFrame([], schema)
+    return rows.select(
         "source", "file_id", "snapshot_date", "element_index", "record_id", "reason")
 
 

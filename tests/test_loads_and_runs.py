@@ -148,6 +148,19 @@ def test_quarantine_stream_reads_tables_stored_as_folders(spark, tmp_path):
     assert sorted(map(tuple, found)) == [("summitboard", 2, None, None), ("tidelist", 2, 1, "3")]
 
 
+def test_quarantine_stream_accepts_repeated_keys_in_any_session(spark, tmp_path):
+    # The repeated keys are made up for this test: the last value counts, and the second record's is missing.
+    body = json.dumps([listing("1"), listing("2", slug=None)]).replace('"slug"', '"slug": "old", "slug"')
+    folder = write_folders(spark, tmp_path, {"board_pages": (BOARD_PAGES, []), "board_dumps": (BOARD_DUMPS, [(1, DAY, landed(1), body)])})
+    found = sq.stream_rejected_records(session_without_settings(spark), folder).select("element_index", "record_id", "reason").collect()
+    assert list(map(tuple, found)) == [(1, "2", "record")]
+
+
+def test_quarantine_stream_has_no_rows_before_responses_land(spark, tmp_path):
+    found = sq.stream_rejected_records(spark, str(tmp_path))
+    assert found.columns == ["source", "file_id", "snapshot_date", "element_index", "record_id", "reason"] and found.isEmpty()
+
+
 def test_only_whole_json_bodies_load(spark):
     bodies = ['["notice", null, 1.50, {"id": "1"}]', '[{"id": "1"}] <!-- cached -->', '[{"id": "1"}][{"id": "2"}]', '[{"id": "1"}]]', '[1], [2]', ' [] ', '{"id": 1}']
     dumps = spark.createDataFrame([(i, DAY, landed(1), body) for i, body in enumerate(bodies)], BOARD_DUMPS)
